@@ -33,7 +33,7 @@ def ensure_database(spark: SparkSession, database: str, comment: str | None = No
 
 
 def table_exists(spark: SparkSession, database: str, table: str) -> bool:
-    return spark.catalog.tableExists(table, database)
+    return spark.catalog.tableExists(f"{database}.{table}")
 
 
 def new_version_path(spark: SparkSession, database: str, table: str) -> str:
