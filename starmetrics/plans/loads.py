@@ -115,7 +115,10 @@ def append_late_encounters(spark: SparkSession, tables_dir: str, database: str |
     # Materialize the additions before writing into the table they were computed from.
     staged_path = catalog.new_version_path(spark, db, "_staged_appends")
     additions.write.mode("errorifexists").parquet(staged_path)
-    return catalog.append(spark.read.parquet(staged_path), db, FACT)
+    staged = spark.read.parquet(staged_path)
+    if staged.isEmpty():
+        return current
+    return catalog.append(staged, db, FACT)
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------------------------

@@ -505,7 +505,7 @@ WITH o AS (
   FROM fact_encounters e JOIN dim_facility f ON e.facility_id = f.facility_id
   GROUP BY 1, 2, 3),
 c AS (
-  SELECT e.facility_id, count(*) AS standard_visits, count_if(e.provider_id = p.assigned_pcp_id) AS matched
+  SELECT e.facility_id, count(*) AS standard_visits, count(*) FILTER (WHERE e.provider_id = p.assigned_pcp_id) AS matched
   FROM fact_encounters e
   JOIN dim_patient p ON e.patient_id = p.patient_id
   JOIN dim_visit_type vt ON e.visit_type_id = vt.visit_type_id
@@ -576,9 +576,9 @@ def category_by_encounter_type_pivot(spark: SparkSession, tables_dir: str) -> Da
 
 CATEGORY_BY_ENCOUNTER_TYPE_PIVOT_SQL = """
 SELECT d.clinical_category,
-       nullif(count_if(e.encounter_type = 'Inpatient'), 0)::BIGINT AS Inpatient,
-       nullif(count_if(e.encounter_type = 'Outpatient'), 0)::BIGINT AS Outpatient,
-       nullif(count_if(e.encounter_type = 'Emergency'), 0)::BIGINT AS Emergency
+       nullif(count(*) FILTER (WHERE e.encounter_type = 'Inpatient'), 0)::BIGINT AS Inpatient,
+       nullif(count(*) FILTER (WHERE e.encounter_type = 'Outpatient'), 0)::BIGINT AS Outpatient,
+       nullif(count(*) FILTER (WHERE e.encounter_type = 'Emergency'), 0)::BIGINT AS Emergency
 FROM fact_encounters e JOIN dim_diagnosis d ON e.primary_icd10_code = d.icd10_code
 GROUP BY 1
 """
@@ -800,7 +800,7 @@ def setup_smoke_summary(spark: SparkSession, tables_dir: str, code: str | None =
 SETUP_SMOKE_SUMMARY_SQL = """
 SELECT (SELECT count(*) FROM fact_encounters) AS encounters,
        (SELECT count(*) FROM dim_provider) AS providers,
-       (SELECT """ + _sql_pct("count_if(e.provider_id = p.assigned_pcp_id)", "count(*)") + """
+       (SELECT """ + _sql_pct("count(*) FILTER (WHERE e.provider_id = p.assigned_pcp_id)", "count(*)") + """
         FROM fact_encounters e
         JOIN dim_patient p ON e.patient_id = p.patient_id
         JOIN dim_visit_type vt ON e.visit_type_id = vt.visit_type_id
