@@ -51,8 +51,13 @@ def pct_unrounded(num, den) -> Column:
 
 
 def cents(c) -> Column:
-    """Dollar amount (cents precision) as exact integer cents."""
-    return F.round(_col(c) * 100).cast("decimal(18,0)")
+    """Dollar amount (cents precision) as exact integer cents.
+
+    ``rint`` snaps ``x * 100`` to the nearest integer (exact for amounts kept
+    to the cent) and stays in fast primitive arithmetic; the wide decimal
+    keeps sums over very large tables from overflowing.
+    """
+    return F.rint(_col(c) * 100).cast("long").cast("decimal(20,0)")
 
 
 def sum_cents(c) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmetrics.functions.dates import month_start, year_window
-from starmetrics.functions.rounding import (exact_round, mean_dollars, mean_dollars_rounded, pct,
+from starmetrics.functions.rounding import (cents, exact_round, mean_dollars, mean_dollars_rounded, pct,
                                             pct_unrounded, sum_cents)
 from starmetrics.operators.aggregates import drill, global_row, pivot_counts
 from starmetrics.operators.joins import encounters_enriched, star_join
@@ -682,12 +682,11 @@ def age_band(c: str = "patient_age", edges: tuple = (40, 65),
 def cost_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean charges, mean paid and mean unpaid gap per patient age band."""
     fact = StarTables.read(spark, tables_dir).fact_encounters
-    gap_cents = F.when(F.col("total_paid").isNotNull(),
-                       F.round(F.col("total_charges") * 100) - F.round(F.col("total_paid") * 100))
+    gap_cents = F.when(F.col("total_paid").isNotNull(), cents("total_charges") - cents("total_paid"))
     agg = fact.groupBy(age_band().alias("age_band")).agg(
         _rows().alias("encounters"), mean_dollars("total_charges").alias("avg_charges"),
         mean_dollars("total_paid").alias("avg_paid"),
-        F.sum(gap_cents.cast("decimal(18,0)")).alias("gap"), F.count(gap_cents).alias("gap_n"))
+        F.sum(gap_cents).alias("gap"), F.count(gap_cents).alias("gap_n"))
     return agg.select("age_band", "encounters", "avg_charges", "avg_paid",
                       (F.try_divide(F.col("gap").cast("double"), F.col("gap_n").cast("double"))
                        / 100.0).alias("avg_unpaid_gap"))

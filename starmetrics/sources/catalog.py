@@ -41,16 +41,61 @@ def new_version_path(spark: SparkSession, database: str, table: str) -> str:
     return f"{ensure_database(spark, database)}/{table}/v{stamp}_{uuid.uuid4().hex[:8]}"
 
 
-def switch_table(spark: SparkSession, database: str, table: str, location: str) -> None:
-    """Point ``database.table`` at a fully written Parquet folder."""
+def _table_ddl(name: str, schema, location: str, comment: str | None,
+               column_comments: dict[str, str], properties: dict[str, str]) -> str:
+    cols = []
+    for f in schema.fields:
+        text = column_comments.get(f.name)
+        cols.append(f"`{f.name}` {f.dataType.simpleString()}" + (f" COMMENT '{_quote(text)}'" if text else ""))
+    ddl = f"CREATE TABLE {name} ({', '.join(cols)}) USING parquet"
+    if comment:
+        ddl += f" COMMENT '{_quote(comment)}'"
+    if properties:
+        ddl += " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{_quote(v)}'" for k, v in properties.items()) + ")"
+    return ddl + f" LOCATION '{_quote(location)}'"
+
+
+def _key_properties(primary_key, foreign_keys) -> dict[str, str]:
+    props = {}
+    if primary_key:
+        keys = [primary_key] if isinstance(primary_key, str) else list(primary_key)
+        props["primary_key"] = ",".join(keys)
+    if foreign_keys:
+        props["foreign_keys"] = ";".join(f"{c}->{t}.{p}" for c, t, p in foreign_keys)
+    return props
+
+
+def switch_table(spark: SparkSession, database: str, table: str, location: str,
+                 comment: str | None = None, column_comments: dict[str, str] | None = None,
+                 properties: dict[str, str] | None = None) -> None:
+    """Point ``database.table`` at a fully written Parquet folder.
+
+    An existing table with the same schema is switched in one ``ALTER TABLE
+    ... SET LOCATION`` (atomic for readers), and only comments or properties
+    that differ are updated. Otherwise the table is created in one statement
+    carrying its comments and key properties.
+    """
     name = f"{database}.{table}"
+    column_comments = column_comments or {}
+    properties = properties or {}
     fresh = spark.read.parquet(location).schema
     if table_exists(spark, database, table) and spark.table(name).schema == fresh:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quote(location)}'")
-    else:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{_quote(location)}'")
-    spark.catalog.refreshTable(name)
+        spark.catalog.refreshTable(name)
+        if comment and table_comment(spark, database, table) != comment:
+            spark.sql(f"COMMENT ON TABLE {name} IS '{_quote(comment)}'")
+        current = {c.name: c.description for c in spark.catalog.listColumns(name)}
+        for col, text in column_comments.items():
+            if col in current and current[col] != text:
+                spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{col}` COMMENT '{_quote(text)}'")
+        props = table_properties(spark, database, table)
+        changed = {k: v for k, v in properties.items() if props.get(k) != v}
+        if changed:
+            body = ", ".join(f"'{k}' = '{_quote(v)}'" for k, v in changed.items())
+            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({body})")
+        return
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(_table_ddl(name, fresh, location, comment, column_comments, properties))
 
 
 def describe(spark: SparkSession, database: str, table: str, comment: str | None = None,
@@ -62,12 +107,7 @@ def describe(spark: SparkSession, database: str, table: str, comment: str | None
         spark.sql(f"COMMENT ON TABLE {name} IS '{_quote(comment)}'")
     for col, text in (column_comments or {}).items():
         spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{col}` COMMENT '{_quote(text)}'")
-    props = {}
-    if primary_key:
-        keys = [primary_key] if isinstance(primary_key, str) else list(primary_key)
-        props["primary_key"] = ",".join(keys)
-    if foreign_keys:
-        props["foreign_keys"] = ";".join(f"{c}->{t}.{p}" for c, t, p in foreign_keys)
+    props = _key_properties(primary_key, foreign_keys)
     if props:
         body = ", ".join(f"'{k}' = '{_quote(v)}'" for k, v in props.items())
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({body})")
@@ -77,12 +117,12 @@ def publish(df: DataFrame, database: str, table: str, comment: str | None = None
             column_comments: dict[str, str] | None = None, primary_key: str | list[str] | None = None,
             foreign_keys: list[tuple[str, str, str]] | None = None) -> DataFrame:
     """Create or replace ``database.table`` with ``df``: write a new version,
-    switch the table to it, then attach comments and keys. Returns the table."""
+    then switch the table to it with its comments and keys. Returns the table."""
     spark = df.sparkSession
     location = new_version_path(spark, database, table)
     df.write.mode("errorifexists").parquet(location)
-    switch_table(spark, database, table, location)
-    describe(spark, database, table, comment, column_comments, primary_key, foreign_keys)
+    switch_table(spark, database, table, location, comment, column_comments,
+                 _key_properties(primary_key, foreign_keys))
     return spark.table(f"{database}.{table}")
 
 

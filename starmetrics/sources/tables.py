@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Table names of the star schema, the fact first.
@@ -49,36 +47,63 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-@dataclass(frozen=True)
+_TABLE_NAMES = (FACT,) + DIMENSIONS
+
+
 class StarTables:
     """The fact table and its six dimensions.
 
-    Any dimension can be swapped for a user's own copy with :meth:`replace`,
-    e.g. a freshly conformed facility dimension.
+    Tables given as DataFrames are used as they are; tables of a folder are
+    scanned lazily, on first use, so a query touching two tables never opens
+    the other five. Any table can be swapped for a user's own copy with
+    :meth:`replace`, e.g. a freshly conformed facility dimension.
     """
 
-    fact_encounters: DataFrame
-    dim_patient: DataFrame
-    dim_provider: DataFrame
-    dim_facility: DataFrame
-    dim_diagnosis: DataFrame
-    dim_procedure: DataFrame
-    dim_visit_type: DataFrame
+    def __init__(self, fact_encounters: DataFrame | None = None, dim_patient: DataFrame | None = None,
+                 dim_provider: DataFrame | None = None, dim_facility: DataFrame | None = None,
+                 dim_diagnosis: DataFrame | None = None, dim_procedure: DataFrame | None = None,
+                 dim_visit_type: DataFrame | None = None, *, loader=None):
+        given = dict(fact_encounters=fact_encounters, dim_patient=dim_patient, dim_provider=dim_provider,
+                     dim_facility=dim_facility, dim_diagnosis=dim_diagnosis, dim_procedure=dim_procedure,
+                     dim_visit_type=dim_visit_type)
+        self._frames = {k: v for k, v in given.items() if v is not None}
+        self._loader = loader
+        missing = [k for k in _TABLE_NAMES if k not in self._frames]
+        if missing and loader is None:
+            raise ValueError(f"missing tables: {missing}")
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
+
+    fact_encounters = property(lambda self: self._get("fact_encounters"))
+    dim_patient = property(lambda self: self._get("dim_patient"))
+    dim_provider = property(lambda self: self._get("dim_provider"))
+    dim_facility = property(lambda self: self._get("dim_facility"))
+    dim_diagnosis = property(lambda self: self._get("dim_diagnosis"))
+    dim_procedure = property(lambda self: self._get("dim_procedure"))
+    dim_visit_type = property(lambda self: self._get("dim_visit_type"))
 
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str) -> "StarTables":
-        """Read the seven Parquet tables from a folder."""
-        return cls(**{f.name: read_table(spark, tables_dir, f.name) for f in fields(cls)})
+        """The seven Parquet tables of a folder, each scanned on first use."""
+        return cls(loader=lambda name: read_table(spark, tables_dir, name))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> "StarTables":
-        """Read the seven tables published in a catalog database."""
-        return cls(**{f.name: spark.table(f"{database}.{f.name}") for f in fields(cls)})
+        """The seven tables published in a catalog database."""
+        return cls(loader=lambda name: spark.table(f"{database}.{name}"))
 
     def replace(self, **tables: DataFrame) -> "StarTables":
         """Return a copy with some tables swapped, e.g. ``dim_facility=my_dim``."""
-        return replace(self, **tables)
+        unknown = set(tables) - set(_TABLE_NAMES)
+        if unknown:
+            raise KeyError(f"unknown tables: {sorted(unknown)}")
+        out = StarTables(loader=self._loader or (lambda name: self._get(name)))
+        out._frames = {**self._frames, **tables}
+        return out
 
     def items(self):
         """(name, DataFrame) pairs in schema order, the fact first."""
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, self._get(name)) for name in _TABLE_NAMES]
