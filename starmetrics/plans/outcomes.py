@@ -809,3 +809,29 @@ SELECT (SELECT count(*) FROM fact_encounters) AS encounters,
        (SELECT """ + _sql_mean_round("sum(length_of_stay_days)", "count(*)", 2) + """
         FROM fact_encounters WHERE primary_procedure_code = """ + _HEADLINE_SQL + """) AS headline_surgery_los
 """
+
+
+def payer_cost_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per payer type and clinical category: volume, mean charges, mean paid
+    and the paid share of charges (over encounters with a paid amount),
+    rounded from exact cents. A null payer is its own group."""
+    rows = _by_category_rows(StarTables.read(spark, tables_dir))
+    paid_rows_charges = F.when(F.col("total_paid").isNotNull(), cents("total_charges"))
+    agg = rows.groupBy("payer_type", "clinical_category").agg(
+        _rows().alias("encounters"),
+        mean_dollars("total_charges").alias("avg_charges"),
+        mean_dollars("total_paid").alias("avg_paid"),
+        sum_cents("total_paid").alias("paid"), F.sum(paid_rows_charges).alias("billed"))
+    return agg.select("payer_type", "clinical_category", "encounters", "avg_charges", "avg_paid",
+                      pct("paid", "billed").alias("paid_share_pct"))
+
+
+PAYER_COST_BY_CATEGORY_SQL = """
+SELECT e.payer_type, d.clinical_category, count(*) AS encounters,
+       avg(e.total_charges) AS avg_charges, avg(e.total_paid) AS avg_paid,
+       """ + _sql_pct("sum(CAST(round(e.total_paid * 100) AS BIGINT))",
+                      "sum(CASE WHEN e.total_paid IS NOT NULL THEN CAST(round(e.total_charges * 100) AS BIGINT) END)") + """
+         AS paid_share_pct
+FROM fact_encounters e JOIN dim_diagnosis d ON e.primary_icd10_code = d.icd10_code
+GROUP BY 1, 2
+"""

@@ -42,9 +42,38 @@ FACT_COLUMNS = (
 )
 
 
+_FACT_DDL = ("encounter_id string, patient_id string, provider_id string, facility_id string, "
+             "primary_icd10_code string, primary_procedure_code string, encounter_type string, "
+             "payer_type string, visit_type_id string, admit_date date, discharge_date date, "
+             "length_of_stay_days int, patient_age int, patient_sex string, total_charges double, "
+             "total_paid double, readmitted_30d int, mortality_flag int, complication_flag int, "
+             "complication_type string")
+
+# Declared schema of each table, so scans need no schema inference and a
+# drifting file type fails loudly instead of changing results.
+SCHEMAS = {
+    "fact_encounters": _FACT_DDL,
+    "dim_patient": "patient_id string, assigned_pcp_id string, home_facility_id string, patient_sex string",
+    "dim_provider": ("provider_id string, npi string, provider_name string, specialty string, "
+                     "primary_facility_id string, is_pcp boolean"),
+    "dim_facility": ("facility_id string, facility_name string, facility_type string, city string, "
+                     "state string, region string"),
+    "dim_diagnosis": "icd10_code string, icd10_description string, clinical_category string",
+    "dim_procedure": "procedure_code string, procedure_description string, procedure_category string",
+    "dim_visit_type": "visit_type_id string, visit_type_name string, is_standard boolean",
+    "facility_extract": ("source_file string, line_no bigint, facility_id string, facility_name string, "
+                         "type string, city string, state string, region string"),
+    "encounter_changes": _FACT_DDL + ", batch_id bigint, loaded_at timestamp",
+}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one table stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Scan one table stored as ``<tables_dir>/<name>.parquet`` (with its
+    declared schema when it is one of the known tables)."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 _TABLE_NAMES = (FACT,) + DIMENSIONS
