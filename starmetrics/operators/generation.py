@@ -1,0 +1,166 @@
+"""Reproducible synthetic columns for keyed tables.
+
+Every random draw is a pure function of (seed, salt, key): the first 13 hex
+digits of ``md5("seed:salt:key")`` divided by 2^52, a uniform double in
+[0, 1). Unlike ``rand(seed)``, the value does not depend on partitioning or
+task order, so a generated table is the same on any cluster, and each row's
+columns can be computed in parallel with no coordination.
+
+Picks from a set of candidates are equi-joins on a dense candidate index:
+within a group (providers of a facility) the index comes from a window
+partitioned by the group; over a whole large table (patients) candidates are
+spread over hash buckets, indexed within their bucket, and located through
+the cumulative bucket sizes, so the pick is exactly uniform without a global
+sort or a cross join.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+_TWO_52 = float(2 ** 52)
+
+
+def _col(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def surrogate_key(index, prefix: str, width: int) -> Column:
+    """``prefix`` + zero-padded number, e.g. ``FAC001``. Numbers wider than
+    ``width`` keep all their digits (``format_string``, unlike ``lpad``,
+    never truncates)."""
+    return F.format_string(f"{prefix}%0{width}d", _col(index).cast("long"))
+
+
+def keyed_uniform(key, salt: str, seed: int = 42) -> Column:
+    """Uniform [0, 1) from md5 of ``seed:salt:key``; one salt per draw."""
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(salt), _col(key).cast("string")))
+    return F.conv(F.substring(digest, 1, 13), 16, 10).cast("long").cast("double") / _TWO_52
+
+
+def keyed_normal(key, salt: str, mean: float = 0.0, sd: float = 1.0, seed: int = 42) -> Column:
+    """Normal draw by Box-Muller from two keyed uniforms."""
+    u1 = F.lit(1.0) - keyed_uniform(key, f"{salt}:a", seed)  # in (0, 1]
+    u2 = keyed_uniform(key, f"{salt}:b", seed)
+    return F.lit(mean) + F.lit(sd) * F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+
+
+def keyed_int(key, salt: str, low: int, high: int, seed: int = 42) -> Column:
+    """Uniform integer in [low, high]."""
+    return (F.lit(low) + F.floor(keyed_uniform(key, salt, seed) * (high - low + 1))).cast("int")
+
+
+def weighted_choice(u, choices: list[tuple]) -> Column:
+    """Pick a value by cumulative weights for a uniform ``u`` in [0, 1)."""
+    total = float(sum(w for _, w in choices))
+    expr, acc = None, 0.0
+    for value, weight in choices[:-1]:
+        acc += weight / total
+        expr = F.when(_col(u) < acc, F.lit(value)) if expr is None else expr.when(_col(u) < acc, F.lit(value))
+    last = F.lit(choices[-1][0])
+    return last if expr is None else expr.otherwise(last)
+
+
+def band_lookup(c, bands: list[tuple[float, float, float]], default: float = 1.0) -> Column:
+    """Range lookup: the first inclusive [low, high] band containing the value
+    gives its multiplier; ``default`` otherwise (and for null)."""
+    expr = None
+    for low, high, value in bands:
+        cond = _col(c).between(low, high)
+        expr = F.when(cond, F.lit(value)) if expr is None else expr.when(cond, F.lit(value))
+    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
+
+
+def pick_within_group(rows: DataFrame, group: str, u: str, candidates: DataFrame, member: str,
+                      out: str, order: str | None = None) -> DataFrame:
+    """For each row, pick a member of its group uniformly: index
+    ``floor(u * n_group) + 1`` joined to the candidates ranked within their
+    group. Rows whose group has no candidate get null."""
+    w = Window.partitionBy(group).orderBy(order or member)
+    ranked = (candidates.select(group, member)
+              .withColumn("_idx", F.row_number().over(w))
+              .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(group))))
+    sizes = ranked.select(group, "_n").distinct()
+    with_n = rows.join(sizes, group, "left")
+    with_idx = with_n.withColumn("_idx", (F.floor(F.col(u) * F.col("_n")) + 1).cast("int"))
+    picked = ranked.select(group, "_idx", F.col(member).alias(out))
+    return with_idx.join(picked, [group, "_idx"], "left").drop("_idx", "_n")
+
+
+def pick_uniform(rows: DataFrame, u: str, candidates: DataFrame, member: str, out: str,
+                 buckets: int = 256) -> DataFrame:
+    """For each row, pick one of ``candidates`` uniformly, however large.
+
+    Candidates are spread over ``buckets`` hash buckets and numbered within
+    their bucket (a window per bucket). A row draws a global position
+    ``floor(u * N)``; the bucket holding that position is found in the array
+    of cumulative bucket sizes (one small row, joined on a constant key), and
+    the candidate by an equi-join on (bucket, index).
+    """
+    cand = candidates.select(member).withColumn("_b", F.pmod(F.xxhash64(member), F.lit(buckets)).cast("int"))
+    cand = cand.withColumn("_i", F.row_number().over(Window.partitionBy("_b").orderBy(member)))
+    sizes = cand.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(F.lit(1).alias("_k"),
+                           F.sort_array(F.collect_list(F.struct("_b", "_size"))).alias("_sizes"))
+    offsets = offsets.select("_k", F.transform("_sizes", lambda s: s["_b"]).alias("_ids"),
+                             F.transform("_sizes", lambda s: s["_size"]).alias("_cnt"))
+    offsets = offsets.withColumn(
+        "_cum", F.transform("_cnt", lambda x, i: F.aggregate(F.slice("_cnt", 1, i + 1), F.lit(0).cast("long"),
+                                                               lambda a, b: a + b)))
+    keyed = rows.withColumn("_k", F.lit(1)).join(offsets, "_k", "inner")
+    pos = F.floor(F.col(u) * F.element_at("_cum", -1)).cast("long")
+    slot = F.size(F.filter("_cum", lambda c: c <= pos))  # buckets wholly before pos
+    keyed = keyed.withColumn("_pos", pos).withColumn("_slot", slot)
+    before = F.when(F.col("_slot") > 0, F.element_at("_cum", F.col("_slot"))).otherwise(F.lit(0).cast("long"))
+    keyed = keyed.select(
+        *rows.columns,
+        F.element_at("_ids", F.col("_slot") + 1).alias("_b"),
+        (F.col("_pos") - before + 1).cast("int").alias("_i"))
+    picked = cand.select("_b", "_i", F.col(member).alias(out))
+    return keyed.join(picked, ["_b", "_i"], "left").drop("_b", "_i")
+
+
+def ensure_one_per_group(df: DataFrame, group: str, flag: str, order: str) -> DataFrame:
+    """Where a group has members but none flagged, flag its first member by ``order``."""
+    w = Window.partitionBy(group)
+    first = F.row_number().over(Window.partitionBy(group).orderBy(order)) == 1
+    has_flag = F.max(F.col(flag).cast("int")).over(w) == 1
+    return df.withColumn(flag, F.col(flag) | (~has_flag & first))
+
+
+def seasonal_calendar(spark, start: str, end: str, growth: float = 1.1,
+                      factors: dict[int, float] | None = None) -> DataFrame:
+    """Month spine from ``start`` to ``end`` with weight ``growth^(i/12) * factor``.
+
+    Returns month (first day), month_end (clipped to ``end``), i and weight.
+    """
+    months = spark.range(1).select(F.explode(F.sequence(
+        F.trunc(F.to_date(F.lit(start)), "month"), F.trunc(F.to_date(F.lit(end)), "month"),
+        F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    months = months.withColumn("i", F.months_between("month", F.trunc(F.to_date(F.lit(start)), "month")).cast("int"))
+    factor = F.lit(1.0)
+    for m, f in sorted((factors or {}).items(), reverse=True):
+        factor = F.when(F.month("month") == m, F.lit(f)).otherwise(factor)
+    return months.select(
+        F.greatest("month", F.to_date(F.lit(start))).alias("month"),
+        F.least(F.last_day("month"), F.to_date(F.lit(end))).alias("month_end"), "i",
+        (F.pow(F.lit(growth), F.col("i") / 12.0) * factor).alias("weight"))
+
+
+def pick_month(rows: DataFrame, u: str, calendar: DataFrame) -> DataFrame:
+    """Pick a calendar month per row with probability proportional to its
+    weight: the calendar (one row per month, small) becomes one array row of
+    cumulative weights, joined on a constant key."""
+    cal = calendar.select(F.lit(1).alias("_k"), F.sort_array(F.collect_list(
+        F.struct("month", "month_end", "weight"))).alias("_m"))
+    cal = cal.select("_k", "_m", F.transform("_m", lambda s: s["weight"]).alias("_w"))
+    cal = cal.withColumn("_cw", F.transform(
+        "_w", lambda x, i: F.aggregate(F.slice("_w", 1, i + 1), F.lit(0.0), lambda a, b: a + b)))
+    keyed = rows.withColumn("_k", F.lit(1)).join(cal, "_k", "inner")
+    target = F.col(u) * F.element_at("_cw", -1)
+    slot = F.size(F.filter("_cw", lambda c: c <= target)) + 1
+    chosen = F.element_at("_m", F.least(slot, F.size("_m")))
+    return keyed.select(*rows.columns, chosen["month"].alias("month"), chosen["month_end"].alias("month_end"))

@@ -1,0 +1,76 @@
+import math
+
+from pyspark.sql import functions as F
+
+from starmetrics.operators.generation import (band_lookup, keyed_normal, keyed_uniform, pick_uniform,
+                                              pick_within_group, seasonal_calendar, surrogate_key,
+                                              weighted_choice, ensure_one_per_group)
+from starmetrics.plans.generation import synthesize_encounters
+from starmetrics.plans.quality import star_key_report
+from starmetrics.sources.tables import StarTables
+
+
+def test_keys_and_draws(spark):
+    df = spark.range(1, 4).select(surrogate_key("id", "FAC", 3).alias("k"),
+                                  surrogate_key(F.col("id") * 1000, "P", 2).alias("wide"))
+    assert [tuple(r) for r in df.collect()] == [("FAC001", "P1000"), ("FAC002", "P2000"), ("FAC003", "P3000")]
+    draws = spark.range(20000).select(keyed_uniform("id", "x").alias("u"), keyed_normal("id", "n", 4.0, 3.0).alias("z"))
+    stats = draws.agg(F.min("u"), F.max("u"), F.avg("u"), F.avg("z"), F.stddev("z")).first()
+    assert 0.0 <= stats[0] and stats[1] < 1.0 and abs(stats[2] - 0.5) < 0.01
+    assert abs(stats[3] - 4.0) < 0.1 and abs(stats[4] - 3.0) < 0.1
+    again = spark.range(20000).repartition(7).select(keyed_uniform("id", "x").alias("u"))
+    assert sorted(r.u for r in again.collect()) == sorted(r.u for r in draws.select("u").collect())
+
+
+def test_weighted_choice_and_bands(spark):
+    df = spark.createDataFrame([(0.1,), (0.5,), (0.9,)], "u double")
+    got = [r[0] for r in df.select(weighted_choice("u", [("a", 0.45), ("b", 0.35), ("c", 0.2)])).collect()]
+    assert got == ["a", "b", "c"]
+    ages = spark.createDataFrame([(10,), (40,), (64,), (70,), (None,)], "age int")
+    assert [r[0] for r in ages.select(band_lookup("age", [(0, 39, 0.8), (40, 64, 1.1), (65, 200, 1.6)])).collect()] \
+        == [0.8, 1.1, 1.1, 1.6, 1.0]
+
+
+def test_uniform_pick_reaches_every_candidate(spark):
+    cands = spark.range(50).select(F.format_string("C%03d", "id").alias("c"))
+    rows = spark.range(20000).select(F.col("id").alias("k"), keyed_uniform("id", "pick").alias("u"))
+    picked = pick_uniform(rows, "u", cands, "c", "chosen", buckets=8)
+    counts = {r.chosen: r["count"] for r in picked.groupBy("chosen").count().collect()}
+    assert set(counts) == {f"C{i:03d}" for i in range(50)}
+    assert picked.count() == 20000 and min(counts.values()) > 250 and max(counts.values()) < 550
+
+
+def test_pick_within_group_and_promotion(spark):
+    cands = spark.createDataFrame([("F1", "a"), ("F1", "b"), ("F2", "c")], "g string, m string")
+    rows = spark.createDataFrame([("F1", 0.1), ("F1", 0.9), ("F2", 0.5), ("F3", 0.5)], "g string, u double")
+    got = [r.m for r in pick_within_group(rows, "g", "u", cands, "m", "m").orderBy("g", "u").collect()]
+    assert got == ["a", "b", "c", None]
+    flags = spark.createDataFrame([("F1", "a", False), ("F1", "b", False), ("F2", "c", True), ("F2", "d", False)],
+                                  "g string, m string, pcp boolean")
+    promoted = {r.m: r.pcp for r in ensure_one_per_group(flags, "g", "pcp", "m").collect()}
+    assert promoted == {"a": True, "b": False, "c": True, "d": False}
+
+
+def test_calendar_is_clipped_and_grows(spark):
+    cal = seasonal_calendar(spark, "2023-01-02", "2023-12-02", 1.1, {1: 2.0}).orderBy("month").collect()
+    assert str(cal[0].month) == "2023-01-02" and str(cal[-1].month_end) == "2023-12-02"
+    assert math.isclose(cal[0].weight, 2.0) and cal[11].weight > cal[1].weight
+
+
+def test_synthetic_fact_is_valid_and_partition_independent(spark, sf0001):
+    synth = synthesize_encounters(spark, sf0001)
+    tables = StarTables.read(spark, sf0001).replace(fact_encounters=synth)
+    report = star_key_report(tables).filter("table_name = 'fact_encounters'").collect()
+    assert all(r.violations == 0 for r in report)
+    s = synth.agg(F.count(F.lit(1)).alias("n"), F.avg("readmitted_30d").alias("r"),
+                  F.count_if((F.col("readmitted_30d") == 1) & (F.col("mortality_flag") == 1)).alias("both"),
+                  F.count_if(F.col("discharge_date") != F.date_add("admit_date", F.col("length_of_stay_days"))).alias("bad"),
+                  F.count_if((F.col("encounter_type") == "Outpatient") & (F.col("length_of_stay_days") != 0)).alias("out"),
+                  F.min("admit_date").alias("lo"), F.max("admit_date").alias("hi")).first()
+    assert s.n == spark.read.parquet(f"{sf0001}/fact_encounters.parquet").count()
+    assert 0.08 < s.r < 0.18 and s.both == 0 and s.bad == 0 and s.out == 0
+    assert str(s.lo) >= "2023-01-01" and str(s.hi) <= "2025-12-31"
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    again = sorted(tuple(r) for r in synthesize_encounters(spark, sf0001).collect())
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert again == sorted(tuple(r) for r in synth.collect())
