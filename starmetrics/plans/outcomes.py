@@ -50,6 +50,14 @@ def _sql_mean_round(s: str, d: str, digits: int) -> str:
             f"((2 * {k} * CAST({s} AS HUGEINT) + {d}) // (2 * {d})) / {k}.0 END)")
 
 
+def _sql_mean_dollars(c: str, cond: str | None = None) -> str:
+    """DuckDB: mean of a dollar column over exact cents, as the Spark jobs compute it."""
+    cents = f"CAST(round({c} * 100) AS BIGINT)"
+    if cond:
+        cents = f"CASE WHEN {cond} THEN {cents} END"
+    return f"(sum({cents})::DOUBLE / nullif(count({cents}), 0)::DOUBLE / 100.0)"
+
+
 def _headline_procedure(fact: DataFrame) -> Column:
     """Scalar subquery: the most frequent real procedure code (ties: smallest code)."""
     top = (fact.filter(F.col("primary_procedure_code") != "NONE")
@@ -351,7 +359,8 @@ def cost_vs_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 COST_VS_OUTCOME_SQL = """
-SELECT f.facility_name, avg(e.total_paid) AS avg_paid, 100.0 * sum(e.readmitted_30d) / count(*) AS readmit_rate
+SELECT f.facility_name, """ + _sql_mean_dollars("e.total_paid") + """ AS avg_paid,
+       100.0 * sum(e.readmitted_30d) / count(*) AS readmit_rate
 FROM fact_encounters e JOIN dim_facility f ON e.facility_id = f.facility_id
 GROUP BY 1
 """
@@ -694,8 +703,11 @@ def cost_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 COST_BY_AGE_BAND_SQL = """
 SELECT CASE WHEN patient_age < 40 THEN '<40' WHEN patient_age < 65 THEN '40-64' ELSE '65+' END AS age_band,
-       count(*) AS encounters, avg(total_charges) AS avg_charges, avg(total_paid) AS avg_paid,
-       avg(CASE WHEN total_paid IS NOT NULL THEN total_charges - total_paid END) AS avg_unpaid_gap
+       count(*) AS encounters, """ + _sql_mean_dollars("total_charges") + """ AS avg_charges,
+       """ + _sql_mean_dollars("total_paid") + """ AS avg_paid,
+       (sum(CASE WHEN total_paid IS NOT NULL THEN CAST(round(total_charges * 100) AS BIGINT)
+                                                - CAST(round(total_paid * 100) AS BIGINT) END)::DOUBLE
+        / nullif(count(total_paid), 0)::DOUBLE / 100.0) AS avg_unpaid_gap
 FROM fact_encounters GROUP BY 1
 """
 
@@ -828,7 +840,8 @@ def payer_cost_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PAYER_COST_BY_CATEGORY_SQL = """
 SELECT e.payer_type, d.clinical_category, count(*) AS encounters,
-       avg(e.total_charges) AS avg_charges, avg(e.total_paid) AS avg_paid,
+       """ + _sql_mean_dollars("e.total_charges") + """ AS avg_charges,
+       """ + _sql_mean_dollars("e.total_paid") + """ AS avg_paid,
        """ + _sql_pct("sum(CAST(round(e.total_paid * 100) AS BIGINT))",
                       "sum(CASE WHEN e.total_paid IS NOT NULL THEN CAST(round(e.total_charges * 100) AS BIGINT) END)") + """
          AS paid_share_pct
