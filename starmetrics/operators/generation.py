@@ -1,10 +1,11 @@
 """Reproducible synthetic columns for keyed tables.
 
-Every random draw is a pure function of (seed, salt, key): the first 13 hex
-digits of ``md5("seed:salt:key")`` divided by 2^52, a uniform double in
-[0, 1). Unlike ``rand(seed)``, the value does not depend on partitioning or
-task order, so a generated table is the same on any cluster, and each row's
-columns can be computed in parallel with no coordination.
+Every random draw is a pure function of (seed, salt, key): the top 52 bits
+of Spark's seeded 64-bit xxHash of the three values, divided by 2^52, a
+uniform double in [0, 1). Unlike ``rand(seed)``, the value does not depend on
+partitioning or task order, so a generated table is the same on any cluster,
+and each row's columns are computed in parallel with no coordination. The
+hash is a cheap JVM expression inside whole-stage code generation.
 
 Picks from a set of candidates are equi-joins on a dense candidate index:
 within a group (providers of a facility) the index comes from a window
@@ -36,9 +37,9 @@ def surrogate_key(index, prefix: str, width: int) -> Column:
 
 
 def keyed_uniform(key, salt: str, seed: int = 42) -> Column:
-    """Uniform [0, 1) from md5 of ``seed:salt:key``; one salt per draw."""
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(salt), _col(key).cast("string")))
-    return F.conv(F.substring(digest, 1, 13), 16, 10).cast("long").cast("double") / _TWO_52
+    """Uniform [0, 1) from the xxHash of (seed, salt, key); one salt per draw."""
+    digest = F.xxhash64(F.lit(seed), F.lit(salt), _col(key).cast("string"))
+    return F.shiftrightunsigned(digest, 12).cast("double") / _TWO_52
 
 
 def keyed_normal(key, salt: str, mean: float = 0.0, sd: float = 1.0, seed: int = 42) -> Column:
@@ -94,33 +95,41 @@ def pick_uniform(rows: DataFrame, u: str, candidates: DataFrame, member: str, ou
                  buckets: int = 256) -> DataFrame:
     """For each row, pick one of ``candidates`` uniformly, however large.
 
-    Candidates are spread over ``buckets`` hash buckets and numbered within
-    their bucket (a window per bucket). A row draws a global position
-    ``floor(u * N)``; the bucket holding that position is found in the array
-    of cumulative bucket sizes (one small row, joined on a constant key), and
-    the candidate by an equi-join on (bucket, index).
+    Candidates get a dense global number without a global sort: they are
+    spread over ``buckets`` hash buckets, numbered within their bucket (a
+    window per bucket), and shifted by their bucket's offset (a running sum
+    over the small bucket-size table). A row draws ``floor(u * N)`` and is
+    equi-joined to the candidate with that number.
     """
     cand = candidates.select(member).withColumn("_b", F.pmod(F.xxhash64(member), F.lit(buckets)).cast("int"))
-    cand = cand.withColumn("_i", F.row_number().over(Window.partitionBy("_b").orderBy(member)))
+    cand = cand.withColumn("_i", F.row_number().over(Window.partitionBy("_b").orderBy(member)) - 1)
     sizes = cand.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(F.lit(1).alias("_k"),
-                           F.sort_array(F.collect_list(F.struct("_b", "_size"))).alias("_sizes"))
-    offsets = offsets.select("_k", F.transform("_sizes", lambda s: s["_b"]).alias("_ids"),
-                             F.transform("_sizes", lambda s: s["_size"]).alias("_cnt"))
-    offsets = offsets.withColumn(
-        "_cum", F.transform("_cnt", lambda x, i: F.aggregate(F.slice("_cnt", 1, i + 1), F.lit(0).cast("long"),
-                                                               lambda a, b: a + b)))
-    keyed = rows.withColumn("_k", F.lit(1)).join(offsets, "_k", "inner")
-    pos = F.floor(F.col(u) * F.element_at("_cum", -1)).cast("long")
-    slot = F.size(F.filter("_cum", lambda c: c <= pos))  # buckets wholly before pos
-    keyed = keyed.withColumn("_pos", pos).withColumn("_slot", slot)
-    before = F.when(F.col("_slot") > 0, F.element_at("_cum", F.col("_slot"))).otherwise(F.lit(0).cast("long"))
-    keyed = keyed.select(
-        *rows.columns,
-        F.element_at("_ids", F.col("_slot") + 1).alias("_b"),
-        (F.col("_pos") - before + 1).cast("int").alias("_i"))
-    picked = cand.select("_b", "_i", F.col(member).alias(out))
-    return keyed.join(picked, ["_b", "_i"], "left").drop("_b", "_i")
+    offsets = sizes.select("_b", (F.sum("_size").over(
+        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")).alias("_off"))
+    numbered = cand.join(offsets, "_b", "inner").select(
+        (F.col("_off") + F.col("_i")).cast("long").alias("_g"), F.col(member).alias(out))
+    total = sizes.select(F.sum("_size")).scalar()
+    drawn = rows.withColumn("_g", F.floor(F.col(u) * total).cast("long"))
+    return drawn.join(numbered, "_g", "left").drop("_g")
+
+
+def range_lookup(rows: DataFrame, value: str, ranges: DataFrame, low: str, high: str,
+                 bins: int = 4096) -> DataFrame:
+    """Attach the row of ``ranges`` whose ``[low, high)`` contains ``value``
+    (a number in [0, 1)), as an equi-join plus a filter.
+
+    Each range is listed under every one of ``bins`` equal bins it overlaps;
+    a row joins its bin's few candidate ranges and keeps the one that really
+    contains its value. Ranges must not overlap.
+    """
+    payload = [c for c in ranges.columns if c not in (low, high)]
+    listed = ranges.select(
+        F.explode(F.sequence(F.floor(F.col(low) * bins).cast("int"),
+                             F.least(F.ceil(F.col(high) * bins).cast("int") - 1, F.lit(bins - 1)))).alias("_bin"),
+        F.col(low).alias("_lo"), F.col(high).alias("_hi"), *payload)
+    binned = rows.withColumn("_bin", F.least(F.floor(F.col(value) * bins).cast("int"), F.lit(bins - 1)))
+    joined = binned.join(listed, "_bin", "inner")
+    return joined.filter((F.col(value) >= F.col("_lo")) & (F.col(value) < F.col("_hi"))).drop("_bin", "_lo", "_hi")
 
 
 def ensure_one_per_group(df: DataFrame, group: str, flag: str, order: str) -> DataFrame:
@@ -152,15 +161,13 @@ def seasonal_calendar(spark, start: str, end: str, growth: float = 1.1,
 
 def pick_month(rows: DataFrame, u: str, calendar: DataFrame) -> DataFrame:
     """Pick a calendar month per row with probability proportional to its
-    weight: the calendar (one row per month, small) becomes one array row of
-    cumulative weights, joined on a constant key."""
-    cal = calendar.select(F.lit(1).alias("_k"), F.sort_array(F.collect_list(
-        F.struct("month", "month_end", "weight"))).alias("_m"))
-    cal = cal.select("_k", "_m", F.transform("_m", lambda s: s["weight"]).alias("_w"))
-    cal = cal.withColumn("_cw", F.transform(
-        "_w", lambda x, i: F.aggregate(F.slice("_w", 1, i + 1), F.lit(0.0), lambda a, b: a + b)))
-    keyed = rows.withColumn("_k", F.lit(1)).join(cal, "_k", "inner")
-    target = F.col(u) * F.element_at("_cw", -1)
-    slot = F.size(F.filter("_cw", lambda c: c <= target)) + 1
-    chosen = F.element_at("_m", F.least(slot, F.size("_m")))
-    return keyed.select(*rows.columns, chosen["month"].alias("month"), chosen["month_end"].alias("month_end"))
+    weight: months become adjacent ranges of [0, 1) by cumulative weight
+    (a running sum over the small calendar), found by :func:`range_lookup`."""
+    w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    everything = Window.partitionBy()
+    cum = calendar.select("month", "month_end", F.sum("weight").over(w).alias("_upto"), "weight",
+                          F.sum("weight").over(everything).alias("_total"))
+    ranges = cum.select("month", "month_end", ((F.col("_upto") - F.col("weight")) / F.col("_total")).alias("_low"),
+                        F.when(F.col("_upto") >= F.col("_total"), F.lit(1.0))
+                        .otherwise(F.col("_upto") / F.col("_total")).alias("_high"))
+    return range_lookup(rows, u, ranges, "_low", "_high")
