@@ -43,3 +43,25 @@ def exact_repeats(df: DataFrame) -> DataFrame:
     """One row: ``repeats`` = rows that copy an earlier row (k copies count k - 1)."""
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("repeats"))
+
+
+def value_violations(df: DataFrame, col: str, allowed: list | None = None, low=None, high=None,
+                     key: str | None = None) -> DataFrame:
+    """Rows whose ``col`` is outside ``allowed`` or outside ``[low, high]``
+    (inclusive; either bound optional). Nulls are violations. Returns ``key``
+    (when given), the column and the reason."""
+    reasons = []
+    if allowed is not None:
+        reasons.append(F.when(~F.coalesce(F.col(col).isin(list(allowed)), F.lit(False)), F.lit("not_allowed")))
+    if low is not None or high is not None:
+        out_of_range = F.col(col).isNull()
+        if low is not None:
+            out_of_range = out_of_range | (F.col(col) < low)
+        if high is not None:
+            out_of_range = out_of_range | (F.col(col) > high)
+        reasons.append(F.when(out_of_range, F.lit("out_of_range")))
+    if not reasons:
+        raise ValueError("give allowed values or a range")
+    reason = F.coalesce(*reasons) if len(reasons) > 1 else reasons[0]
+    cols = ([key] if key else []) + [col]
+    return df.select(*cols, reason.alias("reason")).filter(F.col("reason").isNotNull())
