@@ -480,29 +480,41 @@ ORDER BY sum(e.complication_flag) / count(*) DESC, f.facility_name LIMIT 10
 
 def facility_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per facility: outcome rates, mean stay and paid amount, beside
-    primary-care continuity over standard visits (0 visits -> null pct)."""
+    primary-care continuity over standard visits (0 visits -> null pct).
+
+    One scan of the fact: outcome measures count every encounter at a known
+    facility, while the continuity counts are conditional aggregates over the
+    rows that also match a patient, a visit type and an attending provider
+    (left joins with match markers), the rows of the enriched encounter view.
+    Dimension keys are unique, so the left joins add no rows.
+    """
     tables = StarTables.read(spark, tables_dir)
-    rows = _by_facility_rows(tables, ["facility_name", "region"])
-    outcomes = rows.groupBy("facility_id", "facility_name", "region").agg(
+    fact = tables.fact_encounters.select(
+        "facility_id", "patient_id", "visit_type_id", "provider_id", "readmitted_30d",
+        "complication_flag", "mortality_flag", "length_of_stay_days", "total_paid")
+    rows = star_join(tables, ["facility"], fact=fact, columns={"facility": ["facility_name", "region"]})
+    patient = tables.dim_patient.select("patient_id", "assigned_pcp_id", F.lit(True).alias("_has_patient"))
+    visit = tables.dim_visit_type.select("visit_type_id", "is_standard")
+    provider = tables.dim_provider.select("provider_id", F.lit(True).alias("_has_provider"))
+    rows = (rows.join(patient, "patient_id", "left").join(visit, "visit_type_id", "left")
+            .join(provider, "provider_id", "left"))
+    standard = (F.col("_has_patient").isNotNull() & F.col("_has_provider").isNotNull()
+                & F.coalesce(F.col("is_standard"), F.lit(False)))
+    joined = rows.groupBy("facility_id", "facility_name", "region").agg(
         _rows().alias("encounters"), _flag_sum("readmitted_30d").alias("r"),
         _flag_sum("complication_flag").alias("c"), _flag_sum("mortality_flag").alias("m"),
         F.sum("length_of_stay_days").alias("los"),
-        mean_dollars_rounded("total_paid", 0).alias("avg_paid"))
-    continuity = (encounters_enriched(tables).filter(F.col("is_standard"))
-                  .groupBy("facility_id")
-                  .agg(_rows().alias("standard_visits"),
-                       F.count_if(F.col("is_pcp_match")).alias("matched")))
-    joined = outcomes.join(continuity, "facility_id", "left")
-    visits = F.coalesce(F.col("standard_visits"), F.lit(0)).cast("bigint")
+        mean_dollars_rounded("total_paid", 0).alias("avg_paid"),
+        F.count_if(standard).alias("standard_visits"),
+        F.count_if(standard & (F.col("provider_id") == F.col("assigned_pcp_id"))).alias("matched"))
     return joined.select(
         "facility_id", "facility_name", "region", "encounters",
         pct("r", "encounters").alias("readmission_rate_pct"),
         pct("c", "encounters").alias("complication_rate_pct"),
         pct("m", "encounters", digits=2).alias("mortality_rate_pct"),
         exact_round("los", "encounters", scale=1, digits=1).alias("avg_los_days"),
-        "avg_paid",
-        visits.alias("standard_visits"),
-        pct(F.coalesce(F.col("matched"), F.lit(0)), visits).alias("continuity_pct"))
+        "avg_paid", F.col("standard_visits").cast("bigint").alias("standard_visits"),
+        pct("matched", "standard_visits").alias("continuity_pct"))
 
 
 FACILITY_QUALITY_SCORECARD_SQL = """
