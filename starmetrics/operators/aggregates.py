@@ -61,12 +61,17 @@ def table_diff(actual: DataFrame, expected: DataFrame) -> DataFrame:
 def global_row(df_agg: DataFrame, defaults: dict[str, Column]) -> DataFrame:
     """Guarantee one grand-total row from a grouping-sets result.
 
-    ``df_agg`` holds zero or one total row; a one-row literal frame is left
-    joined to it so the row exists even over empty input, with ``defaults``
-    filling the measures (e.g. count 0).
+    ``df_agg`` holds zero or one total row. A default row (``defaults`` for
+    the measures, e.g. count 0; null elsewhere) is unioned under it with a
+    lower priority and a global ``max_by`` keeps the best: exactly one row,
+    even over empty input, with no join.
     """
     spark = df_agg.sparkSession
-    anchor = spark.range(1).select(F.lit(1).alias("_k"))
-    joined = anchor.join(df_agg.withColumn("_k", F.lit(1)), "_k", "left").drop("_k")
-    return joined.select(*[F.coalesce(F.col(c), defaults[c]).alias(c) if c in defaults else F.col(c)
-                           for c in df_agg.columns])
+    cols = df_agg.columns
+    types = {f.name: f.dataType for f in df_agg.schema.fields}
+    fallback = spark.range(1).select(
+        *[(defaults[c] if c in defaults else F.lit(None)).cast(types[c]).alias(c) for c in cols],
+        F.lit(0).alias("_priority"))
+    both = df_agg.select(*cols, F.lit(1).alias("_priority")).unionByName(fallback)
+    best = both.agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("_priority")).alias("_row"))
+    return best.select(*[F.col(f"_row.{c}").alias(c) for c in cols])

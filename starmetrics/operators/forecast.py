@@ -35,8 +35,10 @@ def forecast(series: DataFrame, time_col: str, value_col: str, horizon: str, by:
     by = list(by)
     single = not by
     if single:
-        # One series: key it by a constant so every step is an equi-join on the key.
-        series = series.withColumn("_series", F.lit(1))
+        # One series: key it by a value derived from the data (always 0) so
+        # every step stays an equi-join on the key; a literal key would be
+        # folded into a keyless (cartesian) join.
+        series = series.withColumn("_series", F.year(F.col(time_col)) * 0)
         by = ["_series"]
     s = series.select(*by, F.col(time_col).alias("ds"), F.col(value_col).cast("double").alias("y"))
     bounds = s.groupBy(*by).agg(F.min("ds").alias("_first"), F.max("ds").alias("_last"))

@@ -120,8 +120,9 @@ def verify_conformed(actual: DataFrame, expected: DataFrame) -> DataFrame:
     blank = actual.filter(F.col("region").isNull() | (F.trim(F.col("region")) == "")).select(
         "facility_id", F.lit("blank_region").alias("problem"), F.lit(None).cast("string").alias("column_name"),
         F.lit(None).cast("string").alias("expected"), F.col("region").alias("actual"))
-    counts = (expected.agg(F.count(F.lit(1)).alias("e"))
-              .join(actual.agg(F.count(F.lit(1)).alias("a")), how="inner")
+    spark = actual.sparkSession
+    counts = (spark.range(1).select(expected.select(F.count(F.lit(1))).scalar().alias("e"),
+                                    actual.select(F.count(F.lit(1))).scalar().alias("a"))
               .filter(F.col("e") != F.col("a"))
               .select(F.lit(None).cast("string").alias("facility_id"), F.lit("row_count").alias("problem"),
                       F.lit(None).cast("string").alias("column_name"),
