@@ -42,12 +42,16 @@ def new_version_path(spark: SparkSession, database: str, table: str) -> str:
 
 
 def _table_ddl(name: str, schema, location: str, comment: str | None,
-               column_comments: dict[str, str], properties: dict[str, str]) -> str:
+               column_comments: dict[str, str], properties: dict[str, str],
+               bucket_by: tuple[int, str] | None = None) -> str:
     cols = []
     for f in schema.fields:
         text = column_comments.get(f.name)
         cols.append(f"`{f.name}` {f.dataType.simpleString()}" + (f" COMMENT '{_quote(text)}'" if text else ""))
     ddl = f"CREATE TABLE {name} ({', '.join(cols)}) USING parquet"
+    if bucket_by:
+        n, col = bucket_by
+        ddl += f" CLUSTERED BY (`{col}`) SORTED BY (`{col}`) INTO {int(n)} BUCKETS"
     if comment:
         ddl += f" COMMENT '{_quote(comment)}'"
     if properties:
@@ -65,9 +69,20 @@ def _key_properties(primary_key, foreign_keys) -> dict[str, str]:
     return props
 
 
+def bucket_spec(spark: SparkSession, database: str, table: str) -> tuple[int, str] | None:
+    """(number of buckets, bucket column) of a table, or None when not bucketed."""
+    info = {r["col_name"]: r["data_type"] for r in
+            spark.sql(f"DESCRIBE TABLE EXTENDED {database}.{table}").collect()}
+    if "Num Buckets" not in info:
+        return None
+    col = info.get("Bucket Columns", "").strip("[]` ").replace("`", "")
+    return int(info["Num Buckets"]), col
+
+
 def switch_table(spark: SparkSession, database: str, table: str, location: str,
                  comment: str | None = None, column_comments: dict[str, str] | None = None,
-                 properties: dict[str, str] | None = None) -> None:
+                 properties: dict[str, str] | None = None,
+                 bucket_by: tuple[int, str] | None = None) -> None:
     """Point ``database.table`` at a fully written Parquet folder.
 
     An existing table with the same schema is switched in one ``ALTER TABLE
@@ -79,7 +94,9 @@ def switch_table(spark: SparkSession, database: str, table: str, location: str,
     column_comments = column_comments or {}
     properties = properties or {}
     fresh = spark.read.parquet(location).schema
-    if table_exists(spark, database, table) and spark.table(name).schema == fresh:
+    same_layout = (table_exists(spark, database, table) and spark.table(name).schema == fresh
+                   and bucket_spec(spark, database, table) == (tuple(bucket_by) if bucket_by else None))
+    if same_layout:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quote(location)}'")
         spark.catalog.refreshTable(name)
         if comment and table_comment(spark, database, table) != comment:
@@ -95,7 +112,7 @@ def switch_table(spark: SparkSession, database: str, table: str, location: str,
             spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({body})")
         return
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(_table_ddl(name, fresh, location, comment, column_comments, properties))
+    spark.sql(_table_ddl(name, fresh, location, comment, column_comments, properties, bucket_by))
 
 
 def describe(spark: SparkSession, database: str, table: str, comment: str | None = None,
@@ -115,14 +132,27 @@ def describe(spark: SparkSession, database: str, table: str, comment: str | None
 
 def publish(df: DataFrame, database: str, table: str, comment: str | None = None,
             column_comments: dict[str, str] | None = None, primary_key: str | list[str] | None = None,
-            foreign_keys: list[tuple[str, str, str]] | None = None) -> DataFrame:
+            foreign_keys: list[tuple[str, str, str]] | None = None,
+            bucket_by: tuple[int, str] | None = None) -> DataFrame:
     """Create or replace ``database.table`` with ``df``: write a new version,
-    then switch the table to it with its comments and keys. Returns the table."""
+    then switch the table to it with its comments and keys. Returns the table.
+
+    ``bucket_by=(n, column)`` writes the version hash-bucketed and sorted on
+    the column. Tables bucketed the same way on their join key (the fact and
+    the patient dimension on ``patient_id``) are joined without a shuffle.
+    """
     spark = df.sparkSession
     location = new_version_path(spark, database, table)
-    df.write.mode("errorifexists").parquet(location)
+    if bucket_by:
+        n, col = bucket_by
+        staging = f"{database}._staging_{table}_{uuid.uuid4().hex[:8]}"
+        (df.write.mode("errorifexists").format("parquet").bucketBy(int(n), col).sortBy(col)
+         .option("path", location).saveAsTable(staging))
+        spark.sql(f"DROP TABLE {staging}")  # an external table: its files stay in place
+    else:
+        df.write.mode("errorifexists").parquet(location)
     switch_table(spark, database, table, location, comment, column_comments,
-                 _key_properties(primary_key, foreign_keys))
+                 _key_properties(primary_key, foreign_keys), bucket_by)
     return spark.table(f"{database}.{table}")
 
 

@@ -67,9 +67,18 @@ SCHEMAS = {
 }
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one table stored as ``<tables_dir>/<name>.parquet`` (with its
-    declared schema when it is one of the known tables)."""
+    declared schema when it is one of the known tables).
+
+    ``tables_dir`` may also be ``catalog:<database>``: the table published in
+    that database is read, keeping its bucketing for shuffle-free joins.
+    """
+    if tables_dir.startswith(CATALOG_PREFIX):
+        return spark.table(f"{tables_dir[len(CATALOG_PREFIX):]}.{name}")
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])

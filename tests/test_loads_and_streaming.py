@@ -78,3 +78,29 @@ def test_registered_stream_resumes(spark, sf0001):
     expected = duckdb_answer(sf0001, loads.UPSERT_ENCOUNTER_CHANGES_SQL)
     for _ in range(2):
         assert_same(streaming_loads.stream_encounter_changes(spark, sf0001, state_dir=state), expected)
+
+
+def test_bucketed_star_joins_fact_and_patient_without_a_shuffle(spark, sf0001):
+    db = "bucketed_star"
+    loads.publish_star_schema(spark, sf0001, db, patient_buckets=4)
+    loads.publish_star_schema(spark, sf0001, db, patient_buckets=4)  # re-run switches versions
+    assert catalog.bucket_spec(spark, db, "fact_encounters") == (4, "patient_id")
+    assert catalog.bucket_spec(spark, db, "dim_facility") is None
+    from starmetrics.plans import continuity
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # small dimensions are still broadcast; the patient table is not
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2000")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = continuity.pcp_continuity_by_region(spark, f"catalog:{db}")
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        got = sorted(tuple(r) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # the patient join reads both bucketed scans directly: no exchange between them
+    patient_join = [line for line in plan.split("\n") if "SortMergeJoin" in line and "patient_id" in line]
+    assert patient_join
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange hashpartitioning(patient_id") == 0
+    assert got == sorted(tuple(r) for r in continuity.pcp_continuity_by_region(spark, sf0001).collect())
