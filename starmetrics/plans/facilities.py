@@ -10,14 +10,14 @@ writes it, reads it back and checks that conforming undoes the damage.
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmetrics.operators.cleaning import FACILITY_COLUMNS, conform_facilities
 from starmetrics.plans.outcomes import region_outcomes_of
-from starmetrics.session import default_database, work_root, source_tag
+from starmetrics.session import default_database, source_tag, work_root
 from starmetrics.sources import catalog
 from starmetrics.sources.csv import read_raw_csv, write_raw_csv
 from starmetrics.sources.tables import StarTables, read_table
@@ -202,7 +202,6 @@ def facility_extract_round_trip(spark: SparkSession, tables_dir: str, out_dir: s
     dim = read_table(spark, tables_dir, "dim_facility")
     lines = inject_defects(dim)
     if out_dir is None:
-        import uuid
         out_dir = f"{work_root(spark)}/round_trip/{source_tag(tables_dir)}/{uuid.uuid4().hex}"
     write_raw_csv(lines, out_dir, RAW_HEADER, "line_pos", RAW_COLUMNS)
     raw = read_raw_csv(spark, out_dir, RAW_COLUMNS)

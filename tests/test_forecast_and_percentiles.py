@@ -2,8 +2,6 @@ import datetime as dt
 import math
 import os
 
-from pyspark.sql import functions as F
-
 from starmetrics.operators.forecast import forecast
 from starmetrics.plans import forecasting, outcomes
 

@@ -2,7 +2,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import star, write_star
 from starmetrics.operators.keys import exact_repeats, orphan_counts, primary_key_violations
