@@ -1,4 +1,3 @@
-
 from starmetrics.functions.rounding import exact_round, mean_dollars_rounded, pct
 from starmetrics.functions.text import squish, standardize_code, strip, title_letter_runs
 
