@@ -805,19 +805,23 @@ FROM b GROUP BY ROLLUP (region, facility_name, provider_name)
 def setup_smoke_summary(spark: SparkSession, tables_dir: str, code: str | None = None) -> DataFrame:
     """One row after setup: encounter and provider counts, overall continuity
     percentage and one procedure's mean stay (default: the most frequent real
-    procedure). Each figure is a scalar subquery over its own table."""
+    procedure). The encounter count and the procedure's stay come from one
+    aggregation over the fact; the other figures are scalar subqueries."""
     tables = StarTables.read(spark, tables_dir)
     fact = tables.fact_encounters
     target = F.lit(code) if code is not None else _headline_procedure(fact)
+    is_target = F.col("primary_procedure_code") == target
+    fact_figures = fact.agg(
+        _rows().alias("encounters"),
+        exact_round(F.sum(F.when(is_target, F.col("length_of_stay_days"))), F.count_if(is_target),
+                    scale=1, digits=2).alias("headline_surgery_los"))
     std = encounters_enriched(tables).filter(F.col("is_standard"))
     continuity = std.agg(pct(F.count_if(F.col("is_pcp_match")), _rows()).alias("v"))
-    los = fact.filter(F.col("primary_procedure_code") == target).agg(
-        exact_round(F.sum("length_of_stay_days"), _rows(), scale=1, digits=2).alias("v"))
-    return spark.range(1).select(
-        fact.select(_rows()).scalar().alias("encounters"),
+    return fact_figures.select(
+        "encounters",
         tables.dim_provider.select(_rows()).scalar().alias("providers"),
         continuity.scalar().alias("pcp_continuity_pct"),
-        los.scalar().alias("headline_surgery_los"))
+        "headline_surgery_los")
 
 
 SETUP_SMOKE_SUMMARY_SQL = """

@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmetrics.session import source_tag, work_root
+from starmetrics.plans.loads import FACT, publish_table
+from starmetrics.session import default_database, source_tag, work_root
+from starmetrics.sources import catalog
 from starmetrics.sources.tables import read_table
 from starmetrics.streaming.encounter_changes import current_state, start_encounter_stream
 
@@ -33,3 +35,21 @@ def stream_encounter_changes(spark: SparkSession, tables_dir: str, state_dir: st
     query = start_encounter_stream(spark, feed, state, max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     return current_state(read_table(spark, tables_dir, "fact_encounters"), spark, state)
+
+
+def compact_stream_state(spark: SparkSession, tables_dir: str, state_dir: str,
+                         database: str | None = None) -> DataFrame:
+    """Publish the streamed state (starting fact + every logged change, latest
+    version winning) as the fact table of ``database``.
+
+    Later runs start from the published table, so the change log only needs
+    to hold what arrived since; the merge is idempotent, so compacting twice
+    changes nothing.
+    """
+    db = database or default_database("encounters_stream", tables_dir)
+    catalog.ensure_database(spark, db)
+    if catalog.table_exists(spark, db, FACT):
+        base = spark.table(f"{db}.{FACT}")
+    else:
+        base = read_table(spark, tables_dir, FACT)
+    return publish_table(current_state(base, spark, state_dir), db, FACT)

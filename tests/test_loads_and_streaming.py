@@ -104,3 +104,13 @@ def test_bucketed_star_joins_fact_and_patient_without_a_shuffle(spark, sf0001):
     assert "Bucketed: true" in plan
     assert plan.count("Exchange hashpartitioning(patient_id") == 0
     assert got == sorted(tuple(r) for r in continuity.pcp_continuity_by_region(spark, sf0001).collect())
+
+
+def test_compacting_the_stream_publishes_the_merged_fact(spark, sf0001):
+    state = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "state")
+    streaming_loads.stream_encounter_changes(spark, sf0001, state_dir=state)
+    expected = duckdb_answer(sf0001, loads.UPSERT_ENCOUNTER_CHANGES_SQL)
+    for _ in range(2):
+        table = streaming_loads.compact_stream_state(spark, sf0001, state, database="stream_compact")
+        assert_same(table, expected)
+    assert catalog.table_properties(spark, "stream_compact", "fact_encounters")["primary_key"] == "encounter_id"
