@@ -30,33 +30,37 @@ def _foreign_keys(table: str) -> list[tuple[str, str, str]]:
 
 
 def publish_table(df: DataFrame, database: str, table: str,
-                  bucket_by: tuple[int, str] | None = None) -> DataFrame:
+                  bucket_by: tuple[int, str] | None = None, cluster_by: str | None = None) -> DataFrame:
     """Publish one star-schema table with its comments and key declarations."""
     return catalog.publish(df, database, table, TABLE_COMMENTS.get(table),
                            {c: t for c, t in COLUMN_COMMENTS.get(table, {}).items() if c in df.columns},
                            primary_key=PRIMARY_KEYS.get(table), foreign_keys=_foreign_keys(table),
-                           bucket_by=bucket_by)
+                           bucket_by=bucket_by, cluster_by=cluster_by)
 
 
 # Tables co-located on the patient key when bucketing is asked for.
 _PATIENT_BUCKETED = ("fact_encounters", "dim_patient")
 
 
-def publish_star(tables: StarTables, database: str, patient_buckets: int | None = None) -> DataFrame:
+def publish_star(tables: StarTables, database: str, patient_buckets: int | None = None,
+                 cluster_fact_by: str | None = None) -> DataFrame:
     """Publish the seven tables (schema created if missing; re-runnable) and
     report table_name, row_count and primary_key for each.
 
     With ``patient_buckets`` the fact and the patient dimension are bucketed
     on ``patient_id`` into that many buckets, so jobs reading the published
     tables (``catalog:<database>``) join them without shuffling either side.
-    Size it so a bucket of the fact is a few hundred MB.
+    Size it so a bucket of the fact is a few hundred MB. ``cluster_fact_by``
+    (e.g. ``admit_date``) instead clusters the fact's files on a column so
+    date-window queries skip files.
     """
     catalog.ensure_database(tables.fact_encounters.sparkSession, database,
                             "Hospital encounter star schema.")
     report = None
     for name, df in tables.items():
         bucketing = (patient_buckets, "patient_id") if patient_buckets and name in _PATIENT_BUCKETED else None
-        published = publish_table(df, database, name, bucketing)
+        clustering = cluster_fact_by if name == FACT else None
+        published = publish_table(df, database, name, bucketing, clustering)
         row = published.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(PRIMARY_KEYS[name]).alias("primary_key"))
         report = row if report is None else report.unionByName(row)
@@ -64,10 +68,10 @@ def publish_star(tables: StarTables, database: str, patient_buckets: int | None
 
 
 def publish_star_schema(spark: SparkSession, tables_dir: str, database: str | None = None,
-                        patient_buckets: int | None = None) -> DataFrame:
+                        patient_buckets: int | None = None, cluster_fact_by: str | None = None) -> DataFrame:
     """Publish the star schema read from ``tables_dir`` into ``database``."""
     db = database or default_database("star", tables_dir)
-    return publish_star(StarTables.read(spark, tables_dir), db, patient_buckets)
+    return publish_star(StarTables.read(spark, tables_dir), db, patient_buckets, cluster_fact_by)
 
 
 def _current_fact(spark: SparkSession, tables_dir: str, database: str) -> DataFrame:

@@ -19,6 +19,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _quote(text: str) -> str:
@@ -133,16 +134,25 @@ def describe(spark: SparkSession, database: str, table: str, comment: str | None
 def publish(df: DataFrame, database: str, table: str, comment: str | None = None,
             column_comments: dict[str, str] | None = None, primary_key: str | list[str] | None = None,
             foreign_keys: list[tuple[str, str, str]] | None = None,
-            bucket_by: tuple[int, str] | None = None) -> DataFrame:
+            bucket_by: tuple[int, str] | None = None, cluster_by: str | None = None) -> DataFrame:
     """Create or replace ``database.table`` with ``df``: write a new version,
     then switch the table to it with its comments and keys. Returns the table.
 
     ``bucket_by=(n, column)`` writes the version hash-bucketed and sorted on
     the column. Tables bucketed the same way on their join key (the fact and
     the patient dimension on ``patient_id``) are joined without a shuffle.
+
+    ``cluster_by=column`` (when not bucketing) range-partitions and sorts the
+    rows on the column, so each file covers a narrow value range and Parquet
+    footer statistics let range filters (date windows) skip whole files. It
+    costs one shuffle at publish time into ``spark.sql.shuffle.partitions``
+    files (sized for the cluster).
     """
     spark = df.sparkSession
     location = new_version_path(spark, database, table)
+    if cluster_by and not bucket_by:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(parts, F.col(cluster_by)).sortWithinPartitions(cluster_by)
     if bucket_by:
         n, col = bucket_by
         staging = f"{database}._staging_{table}_{uuid.uuid4().hex[:8]}"

@@ -114,3 +114,15 @@ def test_compacting_the_stream_publishes_the_merged_fact(spark, sf0001):
         table = streaming_loads.compact_stream_state(spark, sf0001, state, database="stream_compact")
         assert_same(table, expected)
     assert catalog.table_properties(spark, "stream_compact", "fact_encounters")["primary_key"] == "encounter_id"
+
+
+def test_date_clustered_fact_files_cover_narrow_date_ranges(spark, sf0001):
+    db = "clustered_star"
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    loads.publish_star_schema(spark, sf0001, db, cluster_fact_by="admit_date")
+    fact = spark.table(f"{db}.fact_encounters")
+    assert_same(fact, duckdb_answer(sf0001, "SELECT * FROM fact_encounters"))
+    spans = (fact.withColumn("f", F.input_file_name()).groupBy("f")
+             .agg(F.min("admit_date").alias("lo"), F.max("admit_date").alias("hi")).orderBy("lo").collect())
+    assert len(spans) > 1
+    assert all(a.hi <= b.lo for a, b in zip(spans, spans[1:]))
