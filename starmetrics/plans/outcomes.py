@@ -864,3 +864,67 @@ SELECT e.payer_type, d.clinical_category, count(*) AS encounters,
 FROM fact_encounters e JOIN dim_diagnosis d ON e.primary_icd10_code = d.icd10_code
 GROUP BY 1, 2
 """
+
+
+def readmission_flag_check(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Check the recorded readmission flag against the encounter history.
+
+    For every inpatient encounter, the next inpatient admission of the same
+    patient strictly after its discharge date is found; the encounter counts
+    as a derived readmission when that admission is at most ``days`` days
+    after discharge. Per facility of the index encounter: index admissions,
+    flagged (readmitted_30d = 1), derived, and the percentage on which flag
+    and history agree.
+
+    Skew-safe: admissions and discharges are ordered in windows partitioned
+    by (patient, month), so one patient with a large share of the rows is
+    still split by month; the first admissions of the next two months (a
+    30-day horizon can reach two months ahead) come from a grouped aggregate
+    joined on (patient, month). No pairs of encounters are formed.
+    """
+    fact = StarTables.read(spark, tables_dir).fact_encounters
+    inpatient = fact.filter(F.col("encounter_type") == "Inpatient").select(
+        "encounter_id", "patient_id", "facility_id", "admit_date", "discharge_date", "readmitted_30d")
+
+    def bucket(c):
+        return F.year(c) * 12 + F.month(c)
+
+    admits = inpatient.select("patient_id", F.col("admit_date").alias("t"), F.lit(0).alias("kind"),
+                              F.lit(None).cast("string").alias("encounter_id"))
+    discharges = inpatient.select("patient_id", F.col("discharge_date").alias("t"), F.lit(1).alias("kind"),
+                                  "encounter_id")
+    events = admits.unionByName(discharges).withColumn("b", bucket(F.col("t")))
+    # Admissions sort before discharges on the same day, so "following" means strictly later.
+    later = (Window.partitionBy("patient_id", "b").orderBy("t", "kind")
+             .rowsBetween(1, Window.unboundedFollowing))
+    same_month = (events.withColumn("_next", F.min(F.when(F.col("kind") == 0, F.col("t"))).over(later))
+                  .filter(F.col("kind") == 1).select("encounter_id", "patient_id", "b", "_next"))
+    firsts = admits.groupBy("patient_id", bucket(F.col("t")).alias("fb")).agg(F.min("t").alias("first"))
+    ahead = same_month
+    for step in (1, 2):
+        nxt = firsts.select("patient_id", (F.col("fb") - step).alias("b"), F.col("first").alias(f"_f{step}"))
+        ahead = ahead.join(nxt, ["patient_id", "b"], "left")
+    next_admit = ahead.select("encounter_id", F.coalesce("_next", "_f1", "_f2").alias("next_admit"))
+    rows = inpatient.join(next_admit, "encounter_id", "inner")
+    derived = F.coalesce(F.col("next_admit") <= F.date_add("discharge_date", days), F.lit(False))
+    flagged = F.col("readmitted_30d") == 1
+    agg = rows.groupBy("facility_id").agg(
+        _rows().alias("index_admissions"), F.count_if(flagged).alias("flagged"),
+        F.count_if(derived).alias("derived"), F.count_if(derived == flagged).alias("_agree"))
+    return agg.select("facility_id", "index_admissions", "flagged", "derived",
+                      pct("_agree", "index_admissions").alias("agreement_pct"))
+
+
+READMISSION_FLAG_CHECK_SQL = """
+WITH i AS (SELECT * FROM fact_encounters WHERE encounter_type = 'Inpatient'),
+n AS (SELECT a.encounter_id, min(b.admit_date) AS next_admit
+      FROM i a LEFT JOIN i b ON a.patient_id = b.patient_id AND b.admit_date > a.discharge_date
+      GROUP BY 1),
+r AS (SELECT i.*, coalesce(n.next_admit <= i.discharge_date + 30, false) AS derived
+      FROM i JOIN n ON i.encounter_id = n.encounter_id)
+SELECT facility_id, count(*) AS index_admissions,
+       count(*) FILTER (WHERE readmitted_30d = 1) AS flagged,
+       count(*) FILTER (WHERE derived) AS derived,
+       """ + _sql_pct("count(*) FILTER (WHERE derived = (readmitted_30d = 1))", "count(*)") + """ AS agreement_pct
+FROM r GROUP BY 1
+"""

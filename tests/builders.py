@@ -33,7 +33,8 @@ def fact_rows(rows: list[dict]) -> list[tuple]:
 
 def star(spark, facts: list[dict], patients=None, providers=None, facilities=None, diagnoses=None,
          procedures=None, visit_types=None) -> StarTables:
-    patients = patients or [("P1", "D1", "F1", "F"), ("P2", "D2", "F1", "M"), ("P3", None, "F2", "F")]
+    patients = patients or [("P1", "D1", "F1", "F"), ("P2", "D2", "F1", "M"), ("P3", None, "F2", "F"),
+                            ("P4", "D1", "F2", "M")]
     providers = providers or [("D1", "1000000001", "Dr. Ada", "Family Medicine", "F1", True),
                               ("D2", "1000000002", "Dr. Bo", "Internal Medicine", "F1", True),
                               ("D3", "1000000003", "Dr. Ada", "Cardiology", "F2", False)]

@@ -71,3 +71,29 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     seven = sorted(tuple(r) for r in outcomes.provider_performance(spark, sf0001, 50).collect())
     spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert one == seven
+
+
+def test_readmission_history_across_month_and_year_edges(spark):
+    d = __import__("datetime").date
+    facts = [
+        # patient P1: discharged Jan 31 2023, back Mar 2 (30 days later, two months ahead)
+        dict(patient_id="P1", admit_date=d(2023, 1, 30), discharge_date=d(2023, 1, 31), readmitted_30d=1),
+        dict(patient_id="P1", admit_date=d(2023, 3, 2), discharge_date=d(2023, 3, 2), readmitted_30d=0),
+        # patient P2: admitted again on the discharge day (not strictly after) and 31 days later
+        dict(patient_id="P2", admit_date=d(2024, 12, 20), discharge_date=d(2024, 12, 22), readmitted_30d=0),
+        dict(patient_id="P2", admit_date=d(2024, 12, 22), discharge_date=d(2024, 12, 22), readmitted_30d=0,
+             encounter_type="Emergency"),
+        dict(patient_id="P2", admit_date=d(2025, 1, 22), discharge_date=d(2025, 1, 23), readmitted_30d=0),
+        # patient P3: readmitted across the year boundary
+        dict(patient_id="P3", admit_date=d(2024, 12, 30), discharge_date=d(2024, 12, 31), readmitted_30d=0),
+        dict(patient_id="P3", admit_date=d(2025, 1, 15), discharge_date=d(2025, 1, 16), readmitted_30d=0),
+        # patient P4: in a leap year Jan 31 to Mar 2 is 31 days: not a readmission
+        dict(patient_id="P4", admit_date=d(2024, 1, 30), discharge_date=d(2024, 1, 31), readmitted_30d=0),
+        dict(patient_id="P4", admit_date=d(2024, 3, 2), discharge_date=d(2024, 3, 2), readmitted_30d=0),
+    ]
+    folder = write_star(star(spark, facts), os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "s"))
+    row = outcomes.readmission_flag_check(spark, folder).first()
+    # index admissions: the eight inpatient rows; derived: P1 Jan and P3 Dec
+    assert (row.index_admissions, row.flagged, row.derived) == (8, 1, 2)
+    # one disagreement: P3 Dec (derived, not flagged) -> 7 of 8 agree
+    assert row.agreement_pct == 87.5
