@@ -115,16 +115,23 @@ def _spans(member: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.flatnonzero(member & ~before), np.flatnonzero(member & ~after) + 1
 
 
-def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
-    """A hash of the bytes of each span, from one running sum over the block."""
-    up, down = _power_tables(len(data) + 1)
+def running_sum(data: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Sums over the bytes of a block, from which ``span_hashes`` takes the hash of any part."""
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER_VALUE if lower else _BYTE_VALUE)[data] * up[:len(data)], out=total[1:])
-    return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+    np.cumsum((_LOWER_VALUE if lower else _BYTE_VALUE)[data] * _power_tables(len(data) + 1)[0][:len(data)],
+              out=total[1:])
+    return total
 
 
-def find_words(block: Block, table: np.ndarray = BY_SPACE, lower: bool = True) -> Words:
-    """Words of every text of the block; ``lower`` hashes A-Z as a-z."""
+def span_hashes(total: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each span."""
+    return mix((total[end] - total[start]) * _power_tables(len(total))[1][start] + (end - start).astype(np.uint64))
+
+
+def find_words(block: Block, table: np.ndarray = BY_SPACE, lower: bool = True,
+               total: np.ndarray | None = None) -> Words:
+    """Words of every text of the block; ``lower`` hashes A-Z as a-z. ``total``: the block's
+    ``running_sum``, where it is known."""
     if not len(block.data):
         none = np.empty(0, np.int64)
         return Words(none, none, none, np.zeros(block.n, np.int64), np.empty(0, np.uint64))
@@ -132,7 +139,7 @@ def find_words(block: Block, table: np.ndarray = BY_SPACE, lower: bool = True) -
     edges = np.searchsorted(start, block.starts)
     counts = np.diff(edges)
     return Words(start, end, np.repeat(np.arange(block.n), counts), counts,
-                 span_hashes(block.data, start, end, lower))
+                 span_hashes(running_sum(block.data, lower) if total is None else total, start, end))
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
