@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmetrics.llm.staging import hashed_sample
 from starmetrics.llm.textscan import blocks
 from starmetrics.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_DOCS = 4000     # documents that the field is fitted on
+SAMPLE_DOCS = 20_000   # documents that are looked through to fit the field
 SURE = 0.9             # belief from which a token counts as personal data
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -217,10 +218,10 @@ def find_spans(text: str, field: Field) -> tuple[list[Span], list[Span]]:
 
 
 def fit_on(docs: DataFrame, text: str = "text", sample: int = SAMPLE_DOCS) -> Field:
-    """A field fitted on ``sample`` documents that hold digits or at signs, picked by text hash."""
-    rows = (docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
-            .where(F.length("text") < 20_000).orderBy(F.xxhash64("text")).limit(sample).collect())
-    return fit_field([r.text for r in rows])
+    """A field fitted on those of about ``sample`` documents that hold digits or at signs."""
+    rows = (hashed_sample(docs.select(F.col(text).alias("text")), "text", sample)
+            .where("text rlike '[0-9@]' and length(text) < 20000").distinct().collect())
+    return fit_field(sorted(r.text for r in rows))
 
 
 def personal_data(docs: DataFrame, text: str = "text", field: Field | None = None,

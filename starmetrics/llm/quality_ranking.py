@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmetrics.llm.quality_rules import with_measures
-from starmetrics.llm.staging import Staged
+from starmetrics.llm.staging import Staged, hashed_sample
 from starmetrics.sources.tables import read_table
 
 SAMPLE = 20_000        # labelled documents that the ranking is fitted on
@@ -75,11 +75,14 @@ def fit_ranking(features: np.ndarray, good: np.ndarray, pairs: int = PAIRS, roun
 
 
 def ranking_from_labels(measured: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Ranking:
-    """Fit to at most ``sample`` labelled rows, picked by a hash of their id."""
-    rows = (measured.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
-            .selectExpr("quality", *(f"cast({e} as double) as {n}" for n, e in FEATURES.items())).collect())
-    return fit_ranking(np.array([r[1:] for r in rows], float).reshape(len(rows), -1), np.array([r[0] == 1 for r in rows], bool))
+    """Fit to about ``sample`` labelled rows, picked by a hash of their id."""
+    labels = labels.where("quality is not null").select("doc_id", "quality")
+    rows = (measured.join(hashed_sample(labels, "doc_id", sample), "doc_id")
+            .selectExpr("quality", *(f"cast({e} as double) as {n}" for n, e in FEATURES.items()))
+            .collect())
+    rows.sort()
+    features = np.array([r[1:] for r in rows], float).reshape(-1, len(FEATURES))
+    return fit_ranking(features, np.array([r[0] == 1 for r in rows], bool))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +92,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     A document without an id is never held out.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    measured = Staged(spark, "ranking").save(with_measures(docs, whole=False).select("doc.*", "*").drop("doc"), "measures")
+    measured = Staged(spark, "ranking").save(
+        with_measures(docs, whole=False).select("doc.*", "*").drop("doc"), "measures")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     ranking = ranking_from_labels(measured.where(~held_out), read_table(spark, tables_dir, "labels"))
     return (measured.select("doc_id", held_out.alias("held_out"), ranking.score().alias("score"))

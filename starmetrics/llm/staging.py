@@ -16,6 +16,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def hashed_sample(df: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` rows of ``df`` (all of a smaller one), the same ones each time, by a hash of
+    ``key``. Never over twice as many, even if many rows share a key."""
+    part = max(1, df.count() // size)
+    return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(part)) == 0).limit(2 * size)
+
+
 class Staged:
     """Tables written once and read back, so that a lost executor costs no recomputation
     and each step reads only the columns it needs. ``drop`` removes tables that are no
