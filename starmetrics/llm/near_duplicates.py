@@ -245,6 +245,30 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                     F.col("node").alias("set_id")))
 
 
+def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, the one with the smallest id, and with
+    unchanged columns. Of repeated rows one stays. Texts without words, and rows without an id,
+    are in no group and all stay."""
+    groups = near_duplicate_groups(docs, doc_id, text)
+    kept = (groups.where("doc_id = component_id and set_id is not null").groupBy("component_id")
+            .agg(F.min("set_id").alias("set_id")))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    place = docs.columns.index(text)
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [_node(s) for s in _shingle_sets(batch.column(1).field(place), 5)]
+            yield pa.record_batch([*batch.columns, pa.array(sets, pa.int64())], ["component_id", "doc", "set_id"])
+
+    rows = docs.select(F.col(doc_id).cast("long").alias("component_id"), F.struct(*columns).alias("doc"))
+    rows = rows.mapInArrow(name, f"component_id long, doc {rows.schema['doc'].dataType.simpleString()}, set_id long")
+    single = rows.where("component_id is null or set_id is null").select("doc.*")
+    # Only a repeated id can name several rows here; a first() of each keeps one of them.
+    chosen = (rows.join(kept, ["component_id", "set_id"])
+              .groupBy("component_id", "set_id").agg(F.first("doc").alias("doc")).select("doc.*"))
+    return chosen.union(single)
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
