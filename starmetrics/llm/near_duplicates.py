@@ -31,7 +31,7 @@ from starmetrics.llm.staging import Staged, connected_groups
 from starmetrics.llm.textscan import blocks, find_words, mix, windows
 from starmetrics.sources.tables import read_table
 
-BUCKETS = 1 << 18           # entries of the frequency table: 2 MB, whatever the corpus holds
+BUCKETS = 1 << 20           # entries of the frequency table: 4 MB, whatever the corpus holds
 EXTRA_MATCHES = (1, 2, 3, 4, 6, 8)
 
 
@@ -66,14 +66,14 @@ def _bucket_counts(docs: DataFrame, text: str, size: int) -> np.ndarray:
                 every = windows(find_words(block).hash, size)
                 total += np.bincount((every % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
         yield pa.record_batch([pa.array(range(parts), pa.int32()),
-                               pa.array([x.tobytes() for x in np.split(total, parts)], pa.binary())],
+                               pa.array([x.astype(np.uint32).tobytes() for x in np.split(total, parts)], pa.binary())],
                               ["part", "counts"])
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS // parts, np.int64)
         for batch in batches:
             for x in batch.column(1):
-                total += np.frombuffer(x.as_buffer(), np.int64)
+                total += np.frombuffer(x.as_buffer(), np.uint32)
         yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())],
                               ["part", "counts"])
 
@@ -83,13 +83,18 @@ def _bucket_counts(docs: DataFrame, text: str, size: int) -> np.ndarray:
                           or [np.zeros(BUCKETS, np.int64)])
 
 
-def _matches(cost: np.ndarray, base: int, n: int) -> int:
-    """How many tokens a partner must share, from the estimated candidates of each token."""
+def _matches(cost: np.ndarray, base: int, n: int, percent: int) -> int:
+    """How many tokens a partner must share, from the estimated candidates of each token.
+
+    Each further token brings its own candidates, while fewer of all candidates remain to be
+    compared. Partners of about equal size meet in ``even`` tokens, which are counted here.
+    """
     total = np.cumsum(cost)
-    if not total[min(base, n) - 1]:
+    even = n - -(-2 * percent * n // (100 + percent)) + 1
+    if not total[even - 1]:
         return 1
     options = [k for k in EXTRA_MATCHES if base + k - 1 <= n] or [1]
-    return min(options, key=lambda k: total[base + k - 2] * (1 + n / 16 / k))
+    return min(options, key=lambda k: total[even + k - 2] * (1 + 4 / k))
 
 
 def _prefixes(docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
@@ -113,7 +118,7 @@ def _prefixes(docs: DataFrame, doc_id: str, text: str, size: int, percent: int)
                 cost = excess[(s % np.uint64(BUCKETS)).astype(np.int64)]
                 order = np.argsort(cost, kind="stable")
                 base = n - -(-percent * n // 100) + 1
-                k = _matches(cost[order], base, n)
+                k = _matches(cost[order], base, n, percent)
                 matches.append(k)
                 prefixes.append(s[order[:base + k - 1]].tobytes())
             yield pa.record_batch([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
@@ -223,15 +228,19 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     postings = (_postings(nodes.join(shared.where("shared > 0"), "node").where("shared >= k")
                           .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
                 .withColumn("mixed", F.min("root").over(token) != F.max("root").over(token))
-                .where("mixed").drop("mixed", "place"))
+                .where("mixed").drop("mixed"))
     other = postings.toDF(*(c if c == "token" else f"other_{c}" for c in postings.columns))
+    # The first k common tokens of partners come early in both: what follows a later token is too
+    # little for the overlap they need.
+    overlap = f"({percent} * (n + other_n) + {99 + percent}) div {100 + percent}"
+    early = f"place < n - {overlap} + least(k, other_k) and other_place < other_n - {overlap} + least(k, other_k)"
     pairs = (postings.join(other, "token")
              .where("root <> other_root and (n < other_n or n = other_n and node < other_node)")
              .where(f"100 * n >= {percent} * other_n")
              .where(f"least(shared, other_shared) >= {needed.format('other_')}")
-             .groupBy(F.col("node").alias("a"), F.col("other_node").alias("b"),
-                      F.expr(needed.format("other_")).alias("needed"))
-             .agg(F.count("*").alias("common")).where("common >= needed").select("a", "b"))
+             .where(early)
+             .groupBy(F.col("node").alias("a"), F.col("other_node").alias("b"), F.least("k", "other_k").alias("k"))
+             .agg(F.count("*").alias("common")).where("common >= k").select("a", "b"))
     pairs = staged.save(pairs, "pairs")
     links = first.union(_linked(docs, ids, pairs, doc_id, text, size, percent))
     groups = connected_groups(staged, links, "groups")
