@@ -3,10 +3,10 @@
     python -m starmetrics list
     python -m starmetrics run pcp_continuity_by_region /data/star --show 20
     python -m starmetrics run provider_performance /data/star -p min_encounters=500 --output /out/pp
-    python -m starmetrics run verify_conformed_facilities /data/star -p fail=true
+    python -m starmetrics run verify_conformed_facilities /data/star
 
-A job that raises (for example a verification with ``fail=true`` that finds
-problems) ends the process with a non-zero status.
+A job that raises ends the process with a non-zero status; so does a
+verification that finds problems, unless ``-p fail=false`` is given.
 """
 
 from __future__ import annotations
@@ -53,6 +53,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     params = dict(p.split("=", 1) for p in args.param)
+    if args.job == "verify_conformed_facilities":
+        params.setdefault("fail", "true")       # a failed verification fails the run
     spark = build_session(master=args.master)
     try:
         df = JOBS[args.job](spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,8 +20,11 @@ def month_start(c) -> Column:
 def in_window(c, start: str | None, end: str | None) -> Column:
     """Inclusive date window from 'YYYY-MM-DD' text bounds; None leaves a side open.
 
-    A malformed bound raises an error under ANSI mode rather than matching nothing.
+    A malformed bound, such as '2024' or '2024-1', raises an error.
     """
+    for bound in (start, end):
+        if bound is not None and not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", str(bound)):
+            raise ValueError(f"not a date in the form YYYY-MM-DD: {bound!r}")
     cond = F.lit(True)
     if start is not None:
         cond = cond & (_col(c) >= F.to_date(F.lit(start)))

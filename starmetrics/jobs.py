@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from starmetrics.plans import (continuity, dashboard, facilities, forecasting, generation, loads, outcomes,
+from starmetrics.plans import (continuity, dashboard, facilities, forecasting, loads, outcomes,
                                quality, streaming_loads)
 
-_MODULES = (continuity, dashboard, facilities, forecasting, generation, loads, outcomes, quality,
+_MODULES = (continuity, dashboard, facilities, forecasting, loads, outcomes, quality,
             streaming_loads)
 
 # Job name -> function(spark, tables_dir, **params) returning a DataFrame.

@@ -1,16 +1,14 @@
 """Monthly series forecasting: linear trend plus yearly season, with a band.
 
-Per series the model is least squares with one shared slope and one
-intercept per calendar month (a trend plus a yearly seasonal level), fitted
-in closed form from per-(series, calendar month) aggregates:
-
-    slope       = sum_m Sxy_m / sum_m Sxx_m
-    intercept_m = mean_y_m - slope * mean_x_m
-
-with ``x`` the month index. Series shorter than ``min_seasonal_months`` or
-missing a calendar month get a plain line. The band is
-``forecast +/- z * sigma`` with sigma the residual standard deviation
-(a 95% interval for ``z = 1.96``; parameter uncertainty is ignored).
+Per series the model is a line plus an effect of each calendar month. The
+effects are drawn towards zero by a pull that fades as calendar months repeat, so
+one model serves every length: a few months give little more than a line, two
+years or more a full season. The fit is the closed form of a random-intercept
+model, from aggregates per calendar month. With ``n`` the month's rows and ``k =
+pull / (n + pull)``, the slope weighs what happens within a calendar month fully
+and what happens between them by ``k``. The band is ``forecast +/- z * sigma`` with
+sigma the residual standard deviation (a 95% interval for ``z = 1.96``;
+parameter uncertainty is ignored).
 
 Everything runs as grouped aggregates and joins over the series rows
 (one row per series and month), so many series fit in parallel.
@@ -18,12 +16,15 @@ Everything runs as grouped aggregates and joins over the series rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+FADE = 1.4      # how fast the pull fades with each repeated calendar month
+
+
 def forecast(series: DataFrame, time_col: str, value_col: str, horizon: str, by: list[str] | tuple = (),
-             z: float = 1.96, min_seasonal_months: int = 24, fit_until: str | None = None) -> DataFrame:
+             z: float = 1.96, fit_until: str | None = None) -> DataFrame:
     """Project each series to ``horizon`` (a month start, inclusive).
 
     ``series`` has one row per (``by``..., month) with ``time_col`` a month
@@ -50,31 +51,28 @@ def forecast(series: DataFrame, time_col: str, value_col: str, horizon: str, by:
         F.count(F.lit(1)).alias("n_m"), F.avg("x").alias("mx"), F.avg("y").alias("my"),
         F.coalesce(F.regr_sxy("y", "x"), F.lit(0.0)).alias("sxy"),
         F.coalesce(F.regr_sxx("y", "x"), F.lit(0.0)).alias("sxx"))
-    model = per_month.groupBy(*by).agg(
-        F.sum("n_m").alias("n"), F.count(F.lit(1)).alias("months_seen"),
-        F.sum("sxy").alias("sxy"), F.sum("sxx").alias("sxx"))
-    plain = fit.groupBy(*by).agg(F.regr_slope("y", "x").alias("p_slope"),
-                                 F.regr_intercept("y", "x").alias("p_icpt"),
-                                 F.avg("y").alias("p_mean"))
-    model = model.join(plain, by, "inner")
-    seasonal = (F.col("n") >= min_seasonal_months) & (F.col("months_seen") == 12) & (F.col("sxx") > 0)
-    model = model.select(
-        *by, seasonal.alias("seasonal"),
-        F.when(seasonal, F.col("sxy") / F.col("sxx")).otherwise(F.coalesce("p_slope", F.lit(0.0))).alias("slope"),
-        F.coalesce("p_icpt", "p_mean").alias("line_icpt"),
-        F.when(seasonal, F.lit(13)).otherwise(F.lit(2)).alias("params"), "n")
-    levels = per_month.select(*by, "m", "mx", "my")
+    repeats = F.sum(F.col("n_m") - 1).over(Window.partitionBy(*by))
+    # Never quite zero: series without a repeated month still need a slope.
+    per_month = per_month.withColumn("pull", F.greatest(F.exp(-FADE * repeats), F.lit(1e-12)))
+    k = F.expr("n_m * pull / (n_m + pull)")
+    model = (per_month.groupBy(*by).agg(
+        F.sum(k).alias("w"), F.sum(k * F.col("mx")).alias("wx"), F.sum(k * F.col("my")).alias("wy"),
+        F.sum(k * F.col("mx") * F.col("mx")).alias("wxx"), F.sum(k * F.col("mx") * F.col("my")).alias("wxy"),
+        F.sum("sxy").alias("sxy"), F.sum("sxx").alias("sxx"),
+        (1 + F.sum(F.expr("n_m / (n_m + pull)"))).alias("params"))
+        .withColumn("slope", F.coalesce(F.try_divide(F.expr("sxy + wxy - wx * wy / w"),
+                                                     F.expr("sxx + wxx - wx * wx / w")), F.lit(0.0)))
+        .select(*by, "slope", F.expr("(wy - slope * wx) / w").alias("level"), "params"))
+    levels = per_month.select(*by, "m", "n_m", "pull", "mx", "my")
 
     def fitted(frame: DataFrame) -> DataFrame:
-        keyed = frame.join(model, by, "inner")
-        keyed = keyed.join(levels, [*by, "m"], "left")
-        season_level = F.col("my") - F.col("slope") * F.col("mx")
-        icpt = F.when(F.col("seasonal"), season_level).otherwise(F.col("line_icpt"))
-        return keyed.withColumn("yhat", icpt + F.col("slope") * F.col("x"))
+        keyed = frame.join(model, by, "inner").join(levels, [*by, "m"], "left")
+        effect = F.expr("coalesce(n_m / (n_m + pull) * (my - slope * mx - level), 0.0)")
+        return keyed.withColumn("yhat", F.col("level") + effect + F.col("slope") * F.col("x"))
 
     resid = fitted(fit).groupBy(*by).agg(
         F.sqrt(F.sum((F.col("y") - F.col("yhat")) ** 2)
-               / F.greatest(F.count(F.lit(1)) - F.max("params"), F.lit(1))).alias("sigma"))
+               / F.greatest(F.count(F.lit(1)) - F.max("params"), F.lit(1.0))).alias("sigma"))
     future = (bounds.filter(F.add_months("_last", 1) <= F.to_date(F.lit(horizon)))
               .select(*by, "_first", F.explode(F.sequence(F.add_months("_last", 1), F.to_date(F.lit(horizon)),
                                                           F.expr("INTERVAL 1 MONTH"))).alias("ds")))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmetrics.operators.cleaning import FACILITY_COLUMNS, conform_facilities
+from starmetrics.operators.merge import upsert
 from starmetrics.plans.outcomes import region_outcomes_of
 from starmetrics.session import default_database, source_tag, work_root
 from starmetrics.sources import catalog
@@ -212,27 +213,20 @@ def facility_extract_round_trip(spark: SparkSession, tables_dir: str, out_dir: s
 
 # --- incremental load --------------------------------------------------------------------------
 
-def merge_by_key(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Rows of ``updates`` replace or add rows of ``current`` by ``key``; other
-    rows stay unchanged. (Anti join + union: one shuffle on the key.)"""
-    kept = current.join(updates.select(key), on=key, how="left_anti")
-    return kept.unionByName(updates.select(*current.columns))
-
-
 def upsert_facility_dimension(spark: SparkSession, tables_dir: str,
                               database: str | None = None) -> DataFrame:
     """Merge the conformed extract into the facility dimension by facility_id
     and publish the result to a new location (keys and comments kept).
 
-    The current state is the published table when it exists, else the
-    source dimension; applying the same extract again changes nothing.
+    Runs that name a ``database`` continue from its table; others start from
+    the source dimension. Applying the same extract again changes nothing.
     """
     db = database or default_database("facility_upsert", tables_dir)
-    if catalog.table_exists(spark, db, "dim_facility"):
+    if database and catalog.table_exists(spark, db, "dim_facility"):
         current = spark.table(f"{db}.dim_facility")
     else:
         current = read_table(spark, tables_dir, "dim_facility")
-    merged = merge_by_key(current.select(*DIM_COLUMNS), conformed_facilities(spark, tables_dir), "facility_id")
+    merged = upsert(current.select(*DIM_COLUMNS), conformed_facilities(spark, tables_dir), "facility_id")
     return publish_facility_dimension(merged, db)
 
 

@@ -74,8 +74,8 @@ def publish_star_schema(spark: SparkSession, tables_dir: str, database: str | No
     return publish_star(StarTables.read(spark, tables_dir), db, patient_buckets, cluster_fact_by)
 
 
-def _current_fact(spark: SparkSession, tables_dir: str, database: str) -> DataFrame:
-    if catalog.table_exists(spark, database, FACT):
+def _current_fact(spark: SparkSession, tables_dir: str, database: str | None) -> DataFrame:
+    if database and catalog.table_exists(spark, database, FACT):
         return spark.table(f"{database}.{FACT}")
     return read_table(spark, tables_dir, FACT)
 
@@ -99,14 +99,14 @@ def upsert_encounter_changes(spark: SparkSession, tables_dir: str, database: str
     """Merge the encounter feed into the fact table by encounter_id (latest
     ``loaded_at`` wins) and publish the new fact table.
 
-    Rows with a null encounter_id go to a quarantine table. The current state
-    is the published fact table when it exists, else the source fact; the
-    merge is idempotent, so applying the same feed again changes nothing.
+    Rows with a null encounter_id go to a quarantine table. Runs that name a
+    ``database`` continue from its fact table; others start from the source
+    fact. Applying the same feed again changes nothing.
     """
     db = database or default_database("encounters_merge", tables_dir)
     catalog.ensure_database(spark, db)
     changes = quarantine_unloadable(read_table(spark, tables_dir, "encounter_changes"), db)
-    merged = merge_changes(_current_fact(spark, tables_dir, db), changes)
+    merged = merge_changes(_current_fact(spark, tables_dir, database), changes)
     return publish_table(merged, db, FACT)
 
 
@@ -122,11 +122,12 @@ def append_late_encounters(spark: SparkSession, tables_dir: str, database: str |
 
     Corrections to existing encounters are ignored by this load. Only new
     files are written into the table; a re-run with the same feed appends
-    nothing. The first run publishes the source fact as the table's start.
+    nothing. The first run in a ``database``, and every run that names none,
+    starts from the source fact.
     """
     db = database or default_database("encounters_append", tables_dir)
     catalog.ensure_database(spark, db)
-    if not catalog.table_exists(spark, db, FACT):
+    if database is None or not catalog.table_exists(spark, db, FACT):
         publish_table(read_table(spark, tables_dir, FACT).select(*FACT_COLUMNS), db, FACT)
     current = spark.table(f"{db}.{FACT}")
     additions = late_arrivals(current, read_table(spark, tables_dir, "encounter_changes"))

@@ -700,11 +700,20 @@ def age_band(c: str = "patient_age", edges: tuple = (40, 65),
     return expr.otherwise(labels[-1])
 
 
-def cost_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean charges, mean paid and mean unpaid gap per patient age band."""
+def cost_by_age_band(spark: SparkSession, tables_dir: str, edges: tuple[int, ...] | None = None) -> DataFrame:
+    """Mean charges, mean paid and mean unpaid gap per patient age band.
+
+    ``edges`` are the ages at which a new band begins, e.g. ``(1, 5, 12, 18)``
+    for a pediatric population; the default bands suit adults.
+    """
+    if edges:
+        names = [f"<{edges[0]}", *(f"{a}-{b - 1}" for a, b in zip(edges, edges[1:])), f"{edges[-1]}+"]
+        band = age_band(edges=tuple(edges), labels=tuple(names))
+    else:
+        band = age_band()
     fact = StarTables.read(spark, tables_dir).fact_encounters
     gap_cents = F.when(F.col("total_paid").isNotNull(), cents("total_charges") - cents("total_paid"))
-    agg = fact.groupBy(age_band().alias("age_band")).agg(
+    agg = fact.groupBy(band.alias("age_band")).agg(
         _rows().alias("encounters"), mean_dollars("total_charges").alias("avg_charges"),
         mean_dollars("total_paid").alias("avg_paid"),
         F.sum(gap_cents).alias("gap"), F.count(gap_cents).alias("gap_n"))
@@ -876,41 +885,33 @@ def readmission_flag_check(spark: SparkSession, tables_dir: str, days: int = 30)
     flagged (readmitted_30d = 1), derived, and the percentage on which flag
     and history agree.
 
-    Skew-safe: admissions and discharges are ordered in windows partitioned
-    by (patient, month), so one patient with a large share of the rows is
-    still split by month; the first admissions of the next two months (a
-    30-day horizon can reach two months ahead) come from a grouped aggregate
-    joined on (patient, month). No pairs of encounters are formed.
+    The fact is scanned once and reduced to one row per patient, day, facility
+    and flag before days are put in order. What a window holds for one patient
+    is therefore bounded by the calendar, however many rows carry that id.
     """
     fact = StarTables.read(spark, tables_dir).fact_encounters
-    inpatient = fact.filter(F.col("encounter_type") == "Inpatient").select(
-        "encounter_id", "patient_id", "facility_id", "admit_date", "discharge_date", "readmitted_30d")
+    none = F.lit(None)
+    events = (fact.filter(F.col("encounter_type") == "Inpatient")
+              .select("patient_id", F.explode(F.array(
+                  F.struct(F.col("admit_date").alias("day"), F.lit(0).alias("left"),
+                           none.cast("string").alias("facility_id"), none.cast("int").alias("flag")),
+                  F.struct(F.col("discharge_date").alias("day"), F.lit(1).alias("left"),
+                           "facility_id", F.col("readmitted_30d").alias("flag")))).alias("e"))
+              .select("patient_id", "e.*").groupBy("patient_id", "day", "left", "facility_id", "flag")
+              .agg(F.count(F.lit(1)).alias("n")))
+    # Admissions sort before discharges on the same day, so "following" means strictly later.
+    later = (Window.partitionBy("patient_id").orderBy("day", "left").rowsBetween(1, Window.unboundedFollowing))
+    next_admit = F.min(F.when((F.col("left") == 0) & F.col("patient_id").isNotNull(), F.col("day"))).over(later)
+    rows = events.withColumn("next_admit", next_admit).filter(F.col("left") == 1)
+    derived = F.coalesce(F.col("next_admit") <= F.date_add("day", days), F.lit(False))
+    flagged = F.col("flag") == 1
 
-    def bucket(c):
-        return F.year(c) * 12 + F.month(c)
+    def total(condition):
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
 
-    admits = inpatient.select("patient_id", F.col("admit_date").alias("t"), F.lit(0).alias("kind"),
-                              F.lit(None).cast("string").alias("encounter_id"))
-    discharges = inpatient.select("patient_id", F.col("discharge_date").alias("t"), F.lit(1).alias("kind"),
-                                  "encounter_id")
-    events = admits.unionByName(discharges).withColumn("b", bucket(F.col("t")))
-    # Admissions sort before discharges on the same day, so "following" means strictly later.
-    later = (Window.partitionBy("patient_id", "b").orderBy("t", "kind")
-             .rowsBetween(1, Window.unboundedFollowing))
-    same_month = (events.withColumn("_next", F.min(F.when(F.col("kind") == 0, F.col("t"))).over(later))
-                  .filter(F.col("kind") == 1).select("encounter_id", "patient_id", "b", "_next"))
-    firsts = admits.groupBy("patient_id", bucket(F.col("t")).alias("fb")).agg(F.min("t").alias("first"))
-    ahead = same_month
-    for step in (1, 2):
-        nxt = firsts.select("patient_id", (F.col("fb") - step).alias("b"), F.col("first").alias(f"_f{step}"))
-        ahead = ahead.join(nxt, ["patient_id", "b"], "left")
-    next_admit = ahead.select("encounter_id", F.coalesce("_next", "_f1", "_f2").alias("next_admit"))
-    rows = inpatient.join(next_admit, "encounter_id", "inner")
-    derived = F.coalesce(F.col("next_admit") <= F.date_add("discharge_date", days), F.lit(False))
-    flagged = F.col("readmitted_30d") == 1
     agg = rows.groupBy("facility_id").agg(
-        _rows().alias("index_admissions"), F.count_if(flagged).alias("flagged"),
-        F.count_if(derived).alias("derived"), F.count_if(derived == flagged).alias("_agree"))
+        F.sum("n").alias("index_admissions"), total(flagged).alias("flagged"),
+        total(derived).alias("derived"), total(derived == flagged).alias("_agree"))
     return agg.select("facility_id", "index_admissions", "flagged", "derived",
                       pct("_agree", "index_admissions").alias("agreement_pct"))
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmetrics.plans.loads import FACT, publish_table
-from starmetrics.session import default_database, source_tag, work_root
+from starmetrics.session import default_database, work_root
 from starmetrics.sources import catalog
 from starmetrics.sources.tables import read_table
 from starmetrics.streaming.encounter_changes import current_state, start_encounter_stream
@@ -27,10 +28,11 @@ def stream_encounter_changes(spark: SparkSession, tables_dir: str, state_dir: st
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ``encounter_changes`` onto ``fact_encounters`` and return the state.
 
-    Processes everything that has arrived (an available-now trigger), so a
-    re-run resumes from the checkpoint and applies only new files.
+    Processes everything that has arrived (an available-now trigger). Runs
+    that name a ``state_dir`` resume from its checkpoint and apply only new
+    files; others start afresh.
     """
-    state = state_dir or f"{work_root(spark)}/encounter_stream/{source_tag(tables_dir)}"
+    state = state_dir or f"{work_root(spark)}/encounter_stream/{uuid.uuid4().hex}"
     feed = feed_pattern(f"{tables_dir.rstrip('/')}/encounter_changes.parquet")
     query = start_encounter_stream(spark, feed, state, max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()

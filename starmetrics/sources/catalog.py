@@ -95,7 +95,8 @@ def switch_table(spark: SparkSession, database: str, table: str, location: str,
     column_comments = column_comments or {}
     properties = properties or {}
     fresh = spark.read.parquet(location).schema
-    same_layout = (table_exists(spark, database, table) and spark.table(name).schema == fresh
+    same_layout = (table_exists(spark, database, table) and spark.table(name).dtypes == [
+        (f.name, f.dataType.simpleString()) for f in fresh]      # comments differ from plain files
                    and bucket_spec(spark, database, table) == (tuple(bucket_by) if bucket_by else None))
     if same_layout:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quote(location)}'")

@@ -25,6 +25,7 @@ def read_raw_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFram
             .option("ignoreTrailingWhiteSpace", False)
             .option("quote", '"').option("escape", '"')
             .option("mode", "PERMISSIVE")
+            .option("multiLine", True)      # quoted fields may hold line breaks
             .csv(path))
     return rows.select(
         F.col("_metadata.file_path").alias("source_file"),

@@ -59,7 +59,8 @@ def start_encounter_stream(spark: SparkSession, feed_path: str, state_dir: str,
     With ``available_now`` the stream processes what has arrived and stops;
     otherwise it keeps running on a processing-time trigger.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    # A file may arrive long after it was written: no age makes the stream pass over it.
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (reader.parquet(feed_path).writeStream

@@ -3,9 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
 
 from starmetrics.sources.tables import StarTables
 
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 FACT_SCHEMA = ("encounter_id string, patient_id string, provider_id string, facility_id string, "
                "primary_icd10_code string, primary_procedure_code string, encounter_type string, "
                "payer_type string, visit_type_id string, admit_date date, discharge_date date, "

@@ -45,4 +45,4 @@ def test_value_violations(spark):
 def test_command_line_lists_jobs(capsys):
     assert main(["list"]) == 0
     out = capsys.readouterr().out
-    assert "pcp_continuity_by_region" in out and "synthesize_encounters" in out
+    assert "pcp_continuity_by_region" in out and "readmission_flag_check" in out
