@@ -31,7 +31,7 @@ from starmetrics.llm.textscan import Block, blocks, mix, running_sum, span_hashe
 from starmetrics.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 LONGEST = 64        # bytes of a word in the lattice; pieces don't reach across its parts
 EVEN = 6.0          # per byte: keeps the sums over such a word within a float's range
 _STEP = np.uint64(0x9E3779B97F4A7C15)
