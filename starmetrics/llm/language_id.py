@@ -24,7 +24,7 @@ from starmetrics.sources.tables import read_table
 HIDDEN = 12
 LONGEST = 32            # bytes that are read before the state starts anew
 SAMPLE = 1500           # training documents of each language
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 BATCH = 8192            # words run at once
 
 _LETTER = np.zeros(256, bool)
