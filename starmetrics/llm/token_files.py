@@ -28,7 +28,7 @@ from starmetrics.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 14 << 20
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
