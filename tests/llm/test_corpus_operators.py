@@ -91,7 +91,7 @@ def test_samples_are_distinct_and_follow_their_probabilities():
     for block in blocks(column):
         for samples in piece_sampling.sample_block(block, np.arange(block.n, dtype=np.uint64) * np.uint64(977), vocabulary, 3):
             assert len({tuple(s.ids) for s in samples}) == 3
-            first[tuple(samples[0].ids), samples[0].log_prob] += 1
+            first[tuple(samples[0].ids), round(samples[0].log_prob, 6)] += 1
     for (_, log_prob), n in first.most_common(2):
         assert abs(n / 8000 - math.exp(log_prob)) < 0.03
 
