@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from starmetrics.plans import (continuity, dashboard, facilities, forecasting, loads, outcomes,
-                               quality, streaming_loads)
+from starmetrics.plans import (care_patterns, continuity, dashboard, facilities, forecasting, loads, outcomes,
+                               quality, restatements, streaming_loads)
 
-_MODULES = (continuity, dashboard, facilities, forecasting, loads, outcomes, quality,
-            streaming_loads)
+_MODULES = (care_patterns, continuity, dashboard, facilities, forecasting, loads, outcomes, quality,
+            restatements, streaming_loads)
 
 # Job name -> function(spark, tables_dir, **params) returning a DataFrame.
 JOBS = {

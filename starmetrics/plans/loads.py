@@ -74,17 +74,18 @@ def publish_star_schema(spark: SparkSession, tables_dir: str, database: str | No
     return publish_star(StarTables.read(spark, tables_dir), db, patient_buckets, cluster_fact_by)
 
 
-def _current_fact(spark: SparkSession, tables_dir: str, database: str | None) -> DataFrame:
+def current_fact(spark: SparkSession, tables_dir: str, database: str | None) -> DataFrame:
+    """The fact table of ``database`` if it has one, else the source fact."""
     if database and catalog.table_exists(spark, database, FACT):
         return spark.table(f"{database}.{FACT}")
     return read_table(spark, tables_dir, FACT)
 
 
-def quarantine_unloadable(changes: DataFrame, database: str) -> DataFrame:
-    """Publish change rows without a key to a side table; return the loadable rows."""
+def quarantine_unloadable(changes: DataFrame, database: str, table: str = QUARANTINE) -> DataFrame:
+    """Publish feed rows without a key to a side table; return the loadable rows."""
     loadable, unloadable = split_loadable(changes, FACT_KEY)
-    catalog.publish(unloadable, database, QUARANTINE,
-                    "Encounter change rows that could not be loaded: the encounter_id is null.")
+    catalog.publish(unloadable, database, table,
+                    "Encounter feed rows that could not be loaded: the encounter_id is null.")
     return loadable
 
 
@@ -106,7 +107,7 @@ def upsert_encounter_changes(spark: SparkSession, tables_dir: str, database: str
     db = database or default_database("encounters_merge", tables_dir)
     catalog.ensure_database(spark, db)
     changes = quarantine_unloadable(read_table(spark, tables_dir, "encounter_changes"), db)
-    merged = merge_changes(_current_fact(spark, tables_dir, database), changes)
+    merged = merge_changes(current_fact(spark, tables_dir, database), changes)
     return publish_table(merged, db, FACT)
 
 

@@ -22,6 +22,7 @@ from starmetrics.functions.rounding import (cents, exact_round, mean_dollars, me
 from starmetrics.operators.aggregates import drill, global_row, pivot_counts
 from starmetrics.operators.joins import encounters_enriched, star_join
 from starmetrics.operators.metric_view import MetricView
+from starmetrics.operators.quantiles import exact_quantiles
 from starmetrics.operators.windows import top_k, top_per_group
 from starmetrics.sources.tables import StarTables
 
@@ -650,18 +651,14 @@ def stay_and_charge_percentiles(spark: SparkSession, tables_dir: str) -> DataFra
     """Exact (linearly interpolated) median and 90th percentile of stay and
     charges per clinical category.
 
-    Spark's exact ``percentile`` keeps one counter per distinct value of a
-    group; stays are small integers and charges are cents within a bounded
-    range, so the state is bounded by the value domain, not the row count.
+    Values are counted and ranked in bins, so a category's charges spread over many tasks.
     """
     rows = _by_category_rows(StarTables.read(spark, tables_dir))
-    agg = rows.groupBy("clinical_category").agg(
-        _rows().alias("encounters"),
-        F.percentile(F.col("length_of_stay_days"), F.array(F.lit(0.5), F.lit(0.9))).alias("los"),
-        F.percentile(F.col("total_charges"), F.array(F.lit(0.5), F.lit(0.9))).alias("charges"))
-    return agg.select("clinical_category", "encounters",
-                      F.col("los")[0].alias("los_p50"), F.col("los")[1].alias("los_p90"),
-                      F.col("charges")[0].alias("charges_p50"), F.col("charges")[1].alias("charges_p90"))
+    found = exact_quantiles(rows, "clinical_category", ["length_of_stay_days", "total_charges"], [0.5, 0.9])
+    los, charges = F.col("length_of_stay_days"), F.col("total_charges")
+    return found.select("clinical_category", F.col("rows").alias("encounters"),
+                        los[0].alias("los_p50"), los[1].alias("los_p90"),
+                        charges[0].alias("charges_p50"), charges[1].alias("charges_p90"))
 
 
 STAY_AND_CHARGE_PERCENTILES_SQL = """

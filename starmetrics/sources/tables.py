@@ -64,6 +64,7 @@ SCHEMAS = {
     "facility_extract": ("source_file string, line_no bigint, facility_id string, facility_name string, "
                          "type string, city string, state string, region string"),
     "encounter_changes": _FACT_DDL + ", batch_id bigint, loaded_at timestamp",
+    "encounter_deletions": "encounter_id string, deleted_at timestamp, reason string",
 }
 
 
