@@ -31,7 +31,8 @@ from starmetrics.llm.textscan import Block, blocks, mix, running_sum, span_hashe
 from starmetrics.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 2 << 20
+DRAWN_BYTES = 1 << 20     # of a slice, for which paths are drawn at once
 LONGEST = 64        # bytes of a word in the lattice; pieces don't reach across its parts
 EVEN = 6.0          # per byte: keeps the sums over such a word within a float's range
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -47,7 +48,7 @@ class Vocabulary:
     lengths: list[int]
     likely: np.ndarray          # bits of the hashes, to pass over most other spans quickly
     byte_ids: np.ndarray
-    piece_bytes: list[bytes]
+    piece_bytes: np.ndarray     # of bytes objects
 
     @classmethod
     @lru_cache(maxsize=2)
@@ -74,7 +75,7 @@ class Vocabulary:
         likely = np.zeros(1 << 20, bool)
         likely[(hashes & np.uint64(0xFFFFF)).astype(np.int64)] = True
         return cls(hashes[order], np.array(ids)[order], weights[order], sorted({len(t) for t in texts}), likely,
-                   byte_ids, piece_bytes)
+                   byte_ids, np.array(piece_bytes, object))
 
 
 class Lattice:
@@ -86,8 +87,8 @@ class Lattice:
     def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary):
         n = len(data)
         total = running_sum(data)
-        place = np.arange(n)
-        self.word_end = np.repeat(ends, np.diff(np.append(starts, n)))
+        place = np.arange(n, dtype=np.int32)
+        self.word_end = np.repeat(ends.astype(np.int32), np.diff(np.append(starts, n)))
         matches = []
         whole = np.zeros(n, bool)       # a character that is a piece by itself starts here
         width = np.select([data < 0x80, data < 0xC0, data < 0xE0, data < 0xF0], [1, 0, 2, 3], 4)
@@ -98,43 +99,49 @@ class Lattice:
             at, hashes = at[maybe], hashes[maybe]
             found = np.minimum(np.searchsorted(vocabulary.hashes, hashes), len(vocabulary.hashes) - 1)
             same = vocabulary.hashes[found] == hashes
-            at, found = at[same], found[same]
+            at, found = at[same], found[same].astype(np.int32)
             whole[at[width[at] == length]] = True
-            matches.append((at, length, vocabulary.ids[found], vocabulary.weights[found]))
+            matches.append((at, length, found))
         # Bytes stand in for characters without a piece.
         alone = np.flatnonzero(~whole[np.maximum.accumulate(np.where(width > 0, place, 0))] & (place < self.word_end))
-        matches.append((alone, 1, vocabulary.byte_ids[data[alone]], vocabulary.weights.min()))
+        matches.append((alone, 1, None))
+        del total, whole, width
 
-        degree = np.zeros(n, np.int64)
+        degree = np.zeros(n, np.int32)
         for at, *_ in matches:
             degree[at] += 1
         self.first = np.concatenate([[0], np.cumsum(degree)])
         self.begin = np.repeat(place, degree)
-        self.stop, self.piece = np.empty_like(self.begin), np.empty(len(self.begin), np.int32)
-        weight, slot = np.empty(len(self.begin)), self.first[:-1].copy()
-        for at, length, ids, log in matches:
+        self.stop, self.piece = np.empty_like(self.begin), np.empty_like(self.begin)
+        chance, slot = np.empty(len(self.begin)), self.first[:-1].copy()
+        while matches:
+            at, length, found = matches.pop(0)
             edge = slot[at]
-            self.stop[edge], self.piece[edge] = at + length, ids
-            weight[edge] = np.exp(log + EVEN * length)
+            self.stop[edge] = at + length
+            self.piece[edge] = vocabulary.byte_ids[data[at]] if found is None else vocabulary.ids[found]
+            log = vocabulary.weights.min() if found is None else vocabulary.weights[found]
+            chance[edge] = np.exp(log + EVEN * length)
             slot[at] += 1
+        del slot
 
         # Sums over all ways to finish a word, from its end backwards; all words in step.
         left = (self.word_end - place).astype(np.int16)
         order = np.argsort(left, kind="stable")
         order = order[degree[order] > 0]
         steps = np.searchsorted(left[order], np.arange(1, int(left.max(initial=0)) + 2)).tolist()
-        rest, chance = np.ones(n), np.empty(len(weight))
+        rest = np.ones(n)
         for a, b in zip(steps[:-1], steps[1:]):
             if a < b:
                 rows, size = order[a:b], degree[order[a:b]]
                 at = np.cumsum(size) - size
                 edge = np.repeat(self.first[rows] - at, size) + np.arange(int(size.sum()))
-                way = weight[edge] * rest[self.stop[edge]]
+                way = chance[edge] * rest[self.stop[edge]]
                 rest[rows] = np.add.reduceat(way, at)
                 chance[edge] = way / np.repeat(rest[rows], size)
-        self.chance = np.log(chance)
-        sums = np.concatenate([[0.0], np.cumsum(chance)])
-        self.upto = sums[1:] - sums[self.first[self.begin]]
+        sums = np.zeros(len(chance) + 1)
+        np.cumsum(chance, out=sums[1:])
+        self.chance = np.log(chance, out=chance)
+        self.upto = sums[1:] - np.repeat(sums[self.first[:-1]], degree)
         self.upto[self.first[1:][np.diff(self.first) > 0] - 1] = 2.0      # the last piece takes the rest
 
     def draw(self, place: np.ndarray, noise: np.ndarray) -> np.ndarray:
@@ -244,11 +251,13 @@ def sample_block(block: Block, seeds: np.ndarray, vocabulary: Vocabulary, k: int
     found: list[list[tuple[float, float]]] = [[] for _ in range(n)]
     root = -np.log(-np.log(_uniform(seeds, 1 << 40)))
     open_ = [[_Set(g, -1, 0, ())] for g in root.tolist()]
-    for round_ in range(k):
-        # Take the best set of each text; words after its turn are drawn for all texts together.
-        texts = [i for i in range(n) if open_[i]]
+    # The lattice serves the whole block; paths are drawn for a part of its texts at a time.
+    parts_ = np.split(np.arange(n), np.flatnonzero(np.diff(starts[:-1] // DRAWN_BYTES)) + 1)
+    for members, round_ in ((part.tolist(), r) for part in parts_ for r in range(k)):
+        # Take the best set of each text; words after its turn are drawn for all these texts together.
+        texts = [i for i in members if open_[i]]
         if not texts:
-            break
+            continue
         pick = _uniform(seeds, (2 << 40) + round_).tolist()
         taken, fixed, begins, turned, turn_mass = [], [], [], [], []
         for i in texts:
@@ -325,6 +334,7 @@ def sample_block(block: Block, seeds: np.ndarray, vocabulary: Vocabulary, k: int
                 open_[texts[j]].append(_Set(v, len(paths[texts[j]]) - 1, turn, turned[j] if same else (int(flat[t]),)))
             value[spot] = -np.inf
         for i in texts:
+            paths[i][-1] = paths[i][-1].astype(np.int32)       # a copy, which lets go of the others' edges
             open_[i].sort(key=lambda s: -s.value)
 
     out = []
@@ -336,9 +346,13 @@ def sample_block(block: Block, seeds: np.ndarray, vocabulary: Vocabulary, k: int
     return out
 
 
+def decoded_bytes(ids: np.ndarray, vocabulary: Vocabulary) -> bytes:
+    return b"".join(vocabulary.piece_bytes[ids].tolist())[1:]
+
+
 def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
     """The text of a segmentation, without the space that the model put before it."""
-    return b"".join(map(vocabulary.piece_bytes.__getitem__, ids.tolist()))[1:].decode()
+    return decoded_bytes(ids, vocabulary).decode()
 
 
 def sampled_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", k: int = 2,
@@ -374,8 +388,8 @@ def sampled_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", k:
                     "log_prob": pa.array([s.log_prob for _, _, s in flat], pa.float64()),
                     "perturbed": pa.array([s.perturbed for _, _, s in flat], pa.float64()),
                     "inclusion": pa.array([s.inclusion for _, _, s in flat], pa.float64()),
-                    "decoded": pa.array([b"".join(map(vocabulary.piece_bytes.__getitem__, s.ids.tolist()))[1:]
-                                         == data[starts[i]:starts[i + 1]] for i, _, s in flat], pa.bool_()),
+                    "decoded": pa.array([decoded_bytes(s.ids, vocabulary) == data[starts[i]:starts[i + 1]]
+                                         for i, _, s in flat], pa.bool_()),
                 })
 
     kind = dict(docs.dtypes)[key]
