@@ -209,13 +209,13 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     token = Window.partitionBy("token")
     hubs = staged.save(
         _postings(nodes)
-        .select("node", "n", "k", F.count("*").over(token).alias("holders"),
+        .select("node", "n", "k", F.count("*").over(token).alias("holders"), F.min("k").over(token).alias("least_k"),
                 F.min(F.struct("place", "n", "node", "k")).over(token).alias("hub"))
         .where("holders > 1")
         .groupBy("node", "n", "k", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n"),
                  F.col("hub.k").alias("hub_k"))
-        .agg(F.count("*").alias("common")), "hubs")
-    shared = hubs.groupBy("node").agg(F.sum("common").alias("shared"))
+        .agg(F.count("*").alias("common"), F.min("least_k").alias("least_k")), "hubs")
+    shared = hubs.groupBy("node").agg(F.sum("common").alias("shared"), F.min("least_k").alias("least_k"))
     best = (hubs.join(shared, "node")
             .where(f"node <> hub and shared >= {needed.format('hub_')}")
             .where(f"100 * least(n, hub_n) >= {percent} * greatest(n, hub_n)")
@@ -224,8 +224,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     first = staged.save(_linked(docs, ids, tries, doc_id, text, size, percent), "hub-links")
     groups = connected_groups(staged, first, "hub-groups")
 
-    # The rest: partners in different groups that share enough.
-    postings = (_postings(nodes.join(shared.where("shared > 0"), "node").where("shared >= k")
+    # The rest: partners in different groups that share enough. A partner may ask for fewer common
+    # tokens than the node itself, so the least that any holder of its tokens asks for decides.
+    postings = (_postings(nodes.join(shared.where("shared >= least_k").drop("least_k"), "node")
                           .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
                 .withColumn("mixed", F.min("root").over(token) != F.max("root").over(token))
                 .where("mixed").drop("mixed"))

@@ -56,6 +56,15 @@ def test_near_duplicate_groups_equal_brute_force(docs):
     assert ids == Counter({group[i] for i, x in rows if x})
 
 
+def test_a_notice_does_not_part_a_text_from_its_copies(spark):
+    # The long text makes shingles with two places count as rare.
+    p, s, notice = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("p", 84), ("s", 84), ("q", 18)))
+    rows = [p, s] * 40 + [f"{p} {notice}", f"{s} {notice}", "a " * 600_000]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert got == {i: i % 2 if i < 82 else i for i in range(83)}
+
+
 def test_quality_rules_keep_clean_and_drop_junk(spark):
     clean = texts(40)
     junk = ["word### other$$$ more%%% " * 10, "LOUD!! WORDS!! HERE!! AGAIN!! " * 12, "same same same same " * 20]
