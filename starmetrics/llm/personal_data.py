@@ -3,8 +3,10 @@
 The patterns for e-mail addresses, IP addresses, card numbers and phone numbers give spans that
 always stand. People repeat such data in other forms, which no pattern catches: a phone number
 without its prefix, a card number grouped in another way. The field therefore labels all tokens
-with a digit or an at sign. Neighbouring tokens share potentials, and so do distant ones with
-the same digits or letters, so that loopy message passing carries a label through the document.
+with a digit or an at sign. Neighbouring tokens share potentials. Tokens with the same digits or
+letters, however far apart, share a node that stands for what they have in common, and loopy message
+passing carries labels through it. Where a pattern found one of them, the node has that label, so
+every repetition gets the same evidence, however many there are.
 
 The field learns from the patterns' own labels on a bounded sample of documents.
 """
@@ -83,7 +85,7 @@ class Tokens:
     features: np.ndarray
     labels: np.ndarray
     chain: np.ndarray       # i: tokens i and i + 1 stand side by side
-    skip: np.ndarray        # pairs of the nearest tokens with the same key
+    skip: np.ndarray        # pairs of a token and the node of a key that it shares with others
 
 
 def _keys(token: str) -> list[str]:
@@ -97,8 +99,25 @@ def _keys(token: str) -> list[str]:
     return keys
 
 
+def _shared_nodes(keys: list[list[str]]) -> np.ndarray:
+    """Pairs of a token and a node, a node for each key of several tokens. A key whose tokens all
+    share another key too adds nothing and has no node."""
+    holders: dict[str, dict[int, None]] = {}
+    for i, names in enumerate(keys):
+        for key in names:
+            holders.setdefault(key, {})[i] = None
+    pairs, nodes = [], 0
+    for key, tokens in holders.items():
+        others = (k for k in keys[next(iter(tokens))] if k != key)
+        if len(tokens) > 1 and not any(
+                tokens.keys() <= holders[k].keys() and (len(tokens) < len(holders[k]) or k < key) for k in others):
+            pairs += [(i, nodes) for i in tokens]
+            nodes += 1
+    return np.array(pairs, np.int64).reshape(-1, 2)
+
+
 def tokens_of(text: str, known: list[Span]) -> Tokens:
-    spans, features, last, skip = [], [], {}, []
+    spans, features, keys = [], [], []
     for m in _TOKEN.finditer(text):
         token = m[0].strip(_EDGES) or m[0]
         start = m.start() + m[0].find(token)
@@ -109,10 +128,7 @@ def tokens_of(text: str, known: list[Span]) -> Tokens:
                          letters > len(digits), len(digits) < 3, 3 <= len(digits) < 5, len(digits) == 7,
                          8 <= len(digits) < 16, 16 <= len(digits) < 20,
                          16 <= len(digits) < 20 and not letters and _luhn(digits), len(digits) >= 20, n > 24))
-        for key in _keys(token):
-            if key in last and last[key] != len(spans):
-                skip.append((last[key], len(spans)))
-            last[key] = len(spans)
+        keys.append(_keys(token))
         spans.append((start, start + n))
     starts, ends = (np.array([s[k] for s in spans], np.int64) for k in (0, 1))
     labels = np.zeros(len(spans), np.int64)
@@ -120,13 +136,19 @@ def tokens_of(text: str, known: list[Span]) -> Tokens:
         labels[(starts < end) & (ends > start) if len(known) < 50 else
                slice(np.searchsorted(ends, start, "right"), np.searchsorted(starts, end))] = kind + 1
     chain = np.flatnonzero(starts[1:] - ends[:-1] <= 3) if len(spans) else np.empty(0, np.int64)
-    return Tokens(spans, np.array(features, float).reshape(len(spans), -1), labels, chain,
-                  np.array(sorted(set(skip)), np.int64).reshape(-1, 2))
+    return Tokens(spans, np.array(features, float).reshape(len(spans), -1), labels, chain, _shared_nodes(keys))
+
+
+def _label_counts(skip: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How many tokens of each shared node have each label."""
+    counts = np.zeros((skip[:, 1].max(initial=-1) + 1, y.shape[1]))
+    np.add.at(counts, skip[:, 1], y[skip[:, 0]])
+    return counts
 
 
 @dataclass
 class Field:
-    """Log potentials: of features and labels, of side-by-side labels, of labels across a skip."""
+    """Log potentials: of features and labels, of side-by-side labels, of a token and its shared node."""
 
     unary: np.ndarray
     chain: np.ndarray
@@ -134,7 +156,8 @@ class Field:
 
 
 def fit_field(texts: list[str], rounds: int = 300, rate: float = 0.5) -> Field:
-    """Fit by pseudo-likelihood: each token's label given its features and its neighbours' labels.
+    """Fit by pseudo-likelihood: each token's label given its features, its neighbours' labels and
+    those that the other tokens give its shared nodes.
 
     Repeated data is rare in any one document, so the skip potentials start from the belief
     that equal tokens share their label, and move with the evidence.
@@ -150,12 +173,14 @@ def fit_field(texts: list[str], rounds: int = 300, rate: float = 0.5) -> Field:
     first = np.cumsum([0] + [len(d.spans) for d in docs])
     x, labels = np.concatenate([d.features for d in docs]), np.concatenate([d.labels for d in docs])
     chain = np.concatenate([d.chain + f for d, f in zip(docs, first)])
-    skip = np.concatenate([d.skip + f for d, f in zip(docs, first)])
+    nodes = np.cumsum([0] + [d.skip[:, 1].max(initial=-1) + 1 for d in docs])
+    skip = np.concatenate([d.skip + [f, n] for d, f, n in zip(docs, first, nodes)])
     y = np.eye(size)[labels]
     left, right, far = np.zeros_like(y), np.zeros_like(y), np.zeros_like(y)
     left[chain + 1], right[chain] = y[chain], y[chain + 1]
-    np.add.at(far, skip[:, 0], y[skip[:, 1]])
-    np.add.at(far, skip[:, 1], y[skip[:, 0]])
+    others = (_label_counts(skip, y)[skip[:, 1]] - y[skip[:, 0]] > 0).astype(float)
+    others[others[:, 1:].any(1), 0] = 0
+    np.add.at(far, skip[:, 0], others / others.sum(1, keepdims=True))
     prior = field.skip.copy()
     for _ in range(rounds):
         score = x @ field.unary + left @ field.chain + right @ field.chain.T + far @ field.skip
@@ -168,14 +193,19 @@ def fit_field(texts: list[str], rounds: int = 300, rate: float = 0.5) -> Field:
     return field
 
 
-def beliefs(field: Field, tokens: Tokens, rounds: int = 12) -> np.ndarray:
-    """Each token's label probabilities, by loopy message passing; known labels are held."""
+def beliefs(field: Field, tokens: Tokens) -> np.ndarray:
+    """Each token's label probabilities, by loopy message passing until nothing changes; known
+    labels are held, also by the nodes that their tokens share with others."""
     unary = tokens.features @ field.unary
     known = tokens.labels > 0
     unary[known] = -60.0
     unary[known, tokens.labels[known]] = 0.0
+    found = _label_counts(tokens.skip, np.eye(unary.shape[1])[tokens.labels])
+    found[:, 0] = 0
+    size = len(unary)
+    unary = np.concatenate([unary, np.where(found.any(1, keepdims=True) & (found == 0), -60.0, 0.0)])
     source = np.concatenate([tokens.chain, tokens.skip[:, 0]])
-    target = np.concatenate([tokens.chain + 1, tokens.skip[:, 1]])
+    target = np.concatenate([tokens.chain + 1, tokens.skip[:, 1] + size])
     edge = np.concatenate([np.repeat(field.chain[None], len(tokens.chain), 0),
                            np.repeat(field.skip[None], len(tokens.skip), 0)])
     half = len(source)
@@ -184,16 +214,24 @@ def beliefs(field: Field, tokens: Tokens, rounds: int = 12) -> np.ndarray:
     back = np.concatenate([np.arange(half, 2 * half), np.arange(half)])
     message = np.zeros((2 * half, unary.shape[1]))
     total = unary.copy()
-    for _ in range(rounds if half else 0):
+    step, least, since = 0.5, np.inf, 0
+    while half:
         score = (total[source] - message[back])[:, :, None] + edge
         top = score.max(1)
         new = top + np.log(np.exp(score - top[:, None]).sum(1))
-        new = 0.5 * message + 0.5 * (new - new.max(1, keepdims=True))     # damped
-        done = np.abs(new - message).max() < 1e-4
-        message, total = new, unary.copy()
+        change = new - new.max(1, keepdims=True) - message
+        message, total = message + step * change, unary.copy()
         np.add.at(total, target, message)
-        if done:
+        largest = step * np.abs(change).max()
+        if largest < 1e-4:
             break
+        # Messages that swing to and fro get shorter steps, until they rest.
+        since += 1
+        if largest < least / 2:
+            least, since = largest, 0
+        elif since == 50:
+            step, since = step / 2, 0
+    total = total[:size]
     p = np.exp(total - total.max(1, keepdims=True))
     return p / p.sum(1, keepdims=True)
 

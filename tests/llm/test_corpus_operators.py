@@ -129,6 +129,16 @@ def test_a_label_reaches_a_distant_repetition():
     assert len(base) == 1 and [text[a:b] for _, a, b in added] == ["234-5678"]
 
 
+@pytest.mark.parametrize("repeats", [1, 2, 5, 30])
+def test_every_repetition_of_a_known_number_is_found(repeats):
+    unary = np.zeros((18, 5))
+    unary[0, 0] = 1.0
+    field = personal_data.Field(unary, np.zeros((5, 5)), 4.0 * np.eye(5))
+    text = "+1 (555) 234-5678" + " then many words, and 234-5678 again" * repeats
+    _, added = personal_data.find_spans(text, field)
+    assert [text[a:b] for _, a, b in added] == ["234-5678"] * repeats
+
+
 def test_languages_of_held_out_texts():
     rng = random.Random(3)
     make = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(40))
