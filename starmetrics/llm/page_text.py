@@ -3,9 +3,10 @@
 A page is parsed into a small tree in which equal sibling elements share a node. The most
 frequent tree of a host is its reference; the other trees of the host are matched to it by
 simple tree matching, so that nodes of all its pages fall into common slots. A slot that holds
-the same text on every page is template; slots that vary are content. Elements that say what
-they are (navigation, footers, forms, adverts, comments) are left out from the start, and where
-a page marks its article, the text outside it is too.
+the same text on every page is template; slots that vary are content. Copies of one page count
+once, as all their text is the same. Elements that say what they are (navigation, footers, forms,
+adverts, comments) are left out from the start, and where a page marks its article, the text
+outside it is too.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from starmetrics.llm.staging import Staged
 from starmetrics.sources.tables import read_table
 
 DEEPEST = 30            # levels of the tree; text further down counts to the last level
-SAME_ON = 5             # pages from which equal text makes a slot template
+SAME_ON = 5             # different pages from which equal text makes a slot template
 
 # Elements whose text stands apart from the text around them.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset
@@ -239,19 +240,19 @@ def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page
     references = shapes.groupBy("host").agg(F.max_by("shape", F.struct("count", "shape")).alias("reference"))
     aligned = staged.save(shapes.join(references, "host").select("host", "shape", "reference").mapInArrow(
         align, "host string, shape string, slot_of array<string>"), "aligned")
-    constant = (parsed.select("host", "shape", F.explode("slots").alias("s"))
+    # One page of those with equal text: copies of an article don't make its text a template.
+    different = (parsed.where("host <> ''")
+                 .groupBy("host", F.expr("xxhash64(transform(slots, s -> s.hash))").alias("content"))
+                 .agg(F.min(F.struct("shape", "slots")).alias("page")))
+    constant = (different.select("host", "page.shape", F.explode("page.slots").alias("s"))
                 .groupBy("host", "shape", "s.node")
                 .agg(F.count("*").alias("pages"), F.min("s.hash").alias("low"), F.max("s.hash").alias("high"))
                 .join(aligned, ["host", "shape"])
                 .groupBy("host", F.expr("slot_of[node]").alias("slot"))
                 .agg(F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high"))
                 .where(f"pages >= {SAME_ON} and low = high")
-                # Where no slot of a host varies, its pages are copies of one page, not of a template.
                 .groupBy("host").agg(F.collect_set("slot").alias("constant")))
-    varied = (parsed.where("host <> ''").groupBy("host")
-              .agg(F.min(F.xxhash64("slots")).alias("low"), F.max(F.xxhash64("slots")).alias("high"))
-              .where("low <> high").select("host"))
-    template = aligned.join(constant.join(varied, "host"), "host").select(
+    template = aligned.join(constant, "host").select(
         "host", "shape", F.expr("filter(sequence(0, size(slot_of) - 1), i -> array_contains(constant, slot_of[i]))")
         .alias("template"))
     kept = "filter(blocks, b -> template is null or not array_contains(template, b.node))"

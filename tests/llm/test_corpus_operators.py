@@ -187,6 +187,15 @@ def test_main_text_of_pages(spark):
     assert got[90] == got[91] == "" and got[92].startswith("only")
 
 
+def test_copies_of_an_article_keep_their_text(spark):
+    quoted = "<article><h1>Quoted</h1><blockquote>Only here</blockquote><p>End</article>"
+    rows = [(n, f"https://a.example/{n}", quoted if n < 6 else f"<article><h1>T {n}</h1><p>Text {n}</article>")
+            for n in range(12)]
+    got = {r.page_id: r.text for r in page_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {n: "Quoted\nOnly here\nEnd" if n < 6 else f"T {n}\nText {n}" for n in range(12)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
