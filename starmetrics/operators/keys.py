@@ -8,7 +8,10 @@ parent on its distinct keys), not one anti join and scan per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,22 +24,56 @@ def primary_key_violations(df: DataFrame, key: str) -> DataFrame:
         F.count_if(F.col(key).isNotNull() & (F.col("n") > 1)).cast("bigint").alias("duplicated_values"))
 
 
-def orphan_counts(child: DataFrame, links: list[tuple[str, DataFrame, str, str]]) -> DataFrame:
-    """Count child rows whose non-null foreign key has no parent, for several keys at once.
+def _with_orphan_flags(child: DataFrame, links: list[tuple[str, DataFrame, str, str]]) -> tuple[DataFrame, dict[str, Column]]:
+    """The child's keys, and for each label whether a row's key lacks its parent.
 
-    ``links`` is a list of (child column, parent frame, parent column, label).
-    Returns one row with one bigint column per label. Parents are reduced to
-    their distinct keys first, so duplicate parent keys cannot multiply rows.
+    Parents are reduced to their distinct keys first, so duplicate parent keys
+    cannot multiply rows.
     """
-    cols = sorted({c for c, _, _, _ in links})
-    rows = child.select(*cols)
-    flags = []
+    rows = child.select(*sorted({c for c, _, _, _ in links}))
+    flags = {}
     for i, (col, parent, pcol, label) in enumerate(links):
         keys = parent.select(F.col(pcol).alias(f"_k{i}")).distinct().withColumn(f"_hit{i}", F.lit(True))
         rows = rows.join(keys, on=rows[col] == keys[f"_k{i}"], how="left").drop(f"_k{i}")
-        flags.append(F.count_if(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull())
-                     .cast("bigint").alias(label))
-    return rows.agg(*flags)
+        flags[label] = F.col(col).isNotNull() & F.col(f"_hit{i}").isNull()
+    return rows, flags
+
+
+def orphan_counts(child: DataFrame, links: list[tuple[str, DataFrame, str, str]]) -> DataFrame:
+    """Count child rows whose non-null foreign key has no parent, for several keys at once.
+
+    ``links`` is a list of (child column, parent frame, parent column, label).
+    Returns one row with one bigint column per label.
+    """
+    rows, flags = _with_orphan_flags(child, links)
+    return rows.agg(*[F.count_if(flag).cast("bigint").alias(label) for label, flag in flags.items()])
+
+
+def orphan_rows(child: DataFrame, links: list[tuple[str, DataFrame, str, str]]) -> DataFrame:
+    """One row: ``orphan_rows`` = child rows with at least one foreign key that has no parent."""
+    rows, flags = _with_orphan_flags(child, links)
+    return rows.agg(F.count_if(reduce(or_, flags.values())).cast("bigint").alias("orphan_rows"))
+
+
+def version_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """One row comparing two versions of a table by key: keys ``added``, ``removed`` and
+    ``changed`` (in any other column; null equals null). Null keys are left out.
+
+    One aggregation over both versions: rows are compared by hashes of their other columns,
+    so a repeated key needs no task of its own.
+    """
+    others = [c for c in before.columns if c != key]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(key, F.xxhash64(*others).alias(name)) if others else df.select(key, F.lit(0).alias(name))
+
+    both = side(before, "old").unionByName(side(after, "new"), allowMissingColumns=True).where(F.col(key).isNotNull())
+    ends = both.groupBy(key).agg(*[f(c).alias(f"{c}_{f.__name__}") for c in ("old", "new") for f in (F.min, F.max)])
+    present = F.col("old_min").isNotNull() & F.col("new_min").isNotNull()
+    return ends.agg(F.count_if(F.col("old_min").isNull()).alias("added"),
+                    F.count_if(F.col("new_min").isNull()).alias("removed"),
+                    F.count_if(present & ((F.col("old_min") != F.col("new_min"))
+                                          | (F.col("old_max") != F.col("new_max")))).alias("changed"))
 
 
 def exact_repeats(df: DataFrame) -> DataFrame:

@@ -15,9 +15,9 @@ from starmetrics.sources.tables import FACT, FACT_COLUMNS, StarTables, read_tabl
 DELETIONS_QUARANTINE = "encounter_deletions_quarantine"
 
 
-def apply_feeds(current: DataFrame, changes: DataFrame, deletions: DataFrame) -> DataFrame:
-    """``current`` after each encounter's latest feed row: a version replaces or adds it, a
-    notice removes it, and at equal times the notice wins.
+def latest_feed_rows(changes: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Each encounter's latest row in either feed: ``last.row`` is its new version, or
+    ``last.gone`` is true. At equal times a notice wins.
 
     One aggregation finds the latest row of both feeds together, so an encounter with very
     many versions or notices needs no task of its own.
@@ -27,12 +27,22 @@ def apply_feeds(current: DataFrame, changes: DataFrame, deletions: DataFrame) ->
                            version.alias("row"))
             .unionByName(deletions.select("encounter_id", F.col("deleted_at").alias("at"), F.lit(True).alias("gone")),
                          allowMissingColumns=True))
-    latest = (feed.where("encounter_id is not null").groupBy("encounter_id")
-              .agg(F.max_by(F.struct("gone", "row"), F.struct("at", "gone")).alias("last")))
+    return (feed.where("encounter_id is not null").groupBy("encounter_id")
+            .agg(F.max_by(F.struct("gone", "row"), F.struct("at", "gone")).alias("last")))
+
+
+def apply_latest(current: DataFrame, latest: DataFrame) -> DataFrame:
+    """``current`` with each encounter of ``latest_feed_rows`` replaced, added or removed."""
     return (current.select(*FACT_COLUMNS).join(latest, "encounter_id", "left_anti")
             .unionByName(latest.where("not last.gone").select("last.row.*")))
 
 
+def apply_feeds(current: DataFrame, changes: DataFrame, deletions: DataFrame) -> DataFrame:
+    """``current`` after each encounter's latest feed row: a version replaces or adds it, a
+    notice removes it, and at equal times the notice wins."""
+    return apply_latest(current, latest_feed_rows(changes, deletions))
+
+
 def apply_encounter_changes_and_deletions(spark: SparkSession, tables_dir: str,
                                           database: str | None = None) -> DataFrame:
     """Bring the encounter table up to date from both feeds and publish it as a whole.
@@ -47,7 +57,7 @@ def apply_encounter_changes_and_deletions(spark: SparkSession, tables_dir: str,
     return publish_table(apply_feeds(current_fact(spark, tables_dir, database), changes, deletions), db, FACT)
 
 
-_FEED_SQL = f"""
+FEED_SQL = f"""
 feed AS (
   SELECT DISTINCT {", ".join(FACT_COLUMNS)}, loaded_at AS moment, 0 AS gone FROM encounter_changes
   UNION ALL BY NAME SELECT DISTINCT encounter_id, deleted_at AS moment, 1 AS gone FROM encounter_deletions),
@@ -59,7 +69,7 @@ after_feeds AS (
   UNION ALL SELECT {", ".join(FACT_COLUMNS)} FROM latest WHERE gone = 0)
 """
 
-APPLY_ENCOUNTER_CHANGES_AND_DELETIONS_SQL = "WITH " + _FEED_SQL + "SELECT * FROM after_feeds"
+APPLY_ENCOUNTER_CHANGES_AND_DELETIONS_SQL = "WITH " + FEED_SQL + "SELECT * FROM after_feeds"
 
 
 def restated_monthly_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +95,7 @@ def restated_monthly_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame
         *[F.max(f"{c}_{s}").alias(f"{c}_{s}") for c in ("readmit_pct", "avg_paid") for s in ("before", "after")])
 
 
-RESTATED_MONTHLY_OUTCOMES_SQL = "WITH " + _FEED_SQL + """,
+RESTATED_MONTHLY_OUTCOMES_SQL = "WITH " + FEED_SQL + """,
 s AS (SELECT true AS old, facility_id, admit_date, readmitted_30d, total_paid FROM fact_encounters
       UNION ALL SELECT false, facility_id, admit_date, readmitted_30d, total_paid FROM after_feeds)
 SELECT f.region, CAST(date_trunc('month', s.admit_date) AS DATE) AS month,
