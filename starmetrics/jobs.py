@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from starmetrics.plans import (care_patterns, continuity, dashboard, facilities, forecasting, loads, outcomes,
-                               quality, refresh, restatements, streaming_loads)
+                               quality, readmission_risk, refresh, restatements, streaming_loads)
 
 _MODULES = (care_patterns, continuity, dashboard, facilities, forecasting, loads, outcomes, quality,
-            refresh, restatements, streaming_loads)
+            readmission_risk, refresh, restatements, streaming_loads)
 
 # Job name -> function(spark, tables_dir, **params) returning a DataFrame.
 JOBS = {
