@@ -18,7 +18,8 @@ from starmetrics.operators.merge import latest_versions, new_rows, split_loadabl
 from starmetrics.plans.schema_docs import COLUMN_COMMENTS, TABLE_COMMENTS
 from starmetrics.session import default_database
 from starmetrics.sources import catalog
-from starmetrics.sources.tables import FACT, FACT_COLUMNS, FOREIGN_KEYS, PRIMARY_KEYS, StarTables, read_table
+from starmetrics.sources.tables import (CATALOG_PREFIX, FACT, FACT_COLUMNS, FOREIGN_KEYS, PRIMARY_KEYS, StarTables,
+                                        read_table, table_path)
 
 FACT_KEY = "encounter_id"
 VERSION = "loaded_at"
@@ -118,27 +119,46 @@ def late_arrivals(current: DataFrame, changes: DataFrame) -> DataFrame:
     return new_rows(current, latest, FACT_KEY)
 
 
+LATE = "late_encounters"
+SOURCE = "source_encounters"
+
+
+def _start_from_source(spark: SparkSession, tables_dir: str, db: str) -> None:
+    """Make the fact of ``db`` a view of the source's own files and an empty table for late rows."""
+    if tables_dir.startswith(CATALOG_PREFIX):
+        source = f"{tables_dir[len(CATALOG_PREFIX):]}.{FACT}"
+    else:
+        source = f"{db}.{SOURCE}"
+        catalog.switch_table(spark, db, SOURCE, table_path(tables_dir, FACT), "Encounters where they were first stored.")
+    columns = ", ".join(FACT_COLUMNS)
+    catalog.publish(spark.table(source).select(*FACT_COLUMNS).limit(0), db, LATE, "Encounters that arrived late.",
+                    primary_key=FACT_KEY)
+    spark.sql(f"CREATE OR REPLACE VIEW {db}.{FACT} COMMENT 'All encounters: the stored ones and those that arrived late.' "
+              f"AS SELECT {columns} FROM {source} UNION ALL SELECT {columns} FROM {db}.{LATE}")
+
+
 def append_late_encounters(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Incremental load by append: add feed encounters the fact table lacks.
 
-    Corrections to existing encounters are ignored by this load. Only new
-    files are written into the table; a re-run with the same feed appends
-    nothing. The first run in a ``database``, and every run that names none,
-    starts from the source fact.
+    Corrections to existing encounters are ignored by this load. Only the new
+    rows are written, and no existing file is touched; a re-run with the same
+    feed appends nothing. The first run in a ``database`` without a fact table,
+    and every run that names none, starts from the source fact, whose files
+    stay where they are and become part of the table.
     """
     db = database or default_database("encounters_append", tables_dir)
     catalog.ensure_database(spark, db)
     if database is None or not catalog.table_exists(spark, db, FACT):
-        publish_table(read_table(spark, tables_dir, FACT).select(*FACT_COLUMNS), db, FACT)
+        _start_from_source(spark, tables_dir, db)
     current = spark.table(f"{db}.{FACT}")
     additions = late_arrivals(current, read_table(spark, tables_dir, "encounter_changes"))
     # Materialize the additions before writing into the table they were computed from.
     staged_path = catalog.new_version_path(spark, db, "_staged_appends")
     additions.write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    if staged.isEmpty():
-        return current
-    return catalog.append(staged, db, FACT)
+    if not staged.isEmpty():
+        catalog.append(staged, db, LATE if catalog.table_exists(spark, db, LATE) else FACT)
+    return spark.table(f"{db}.{FACT}")
 
 
 # --- reference SQL (DuckDB) --------------------------------------------------------------------

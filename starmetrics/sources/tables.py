@@ -71,6 +71,10 @@ SCHEMAS = {
 CATALOG_PREFIX = "catalog:"
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one table stored as ``<tables_dir>/<name>.parquet`` (with its
     declared schema when it is one of the known tables).
@@ -83,7 +87,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return reader.parquet(table_path(tables_dir, name))
 
 
 _TABLE_NAMES = (FACT,) + DIMENSIONS

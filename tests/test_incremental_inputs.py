@@ -17,7 +17,7 @@ from starmetrics.streaming.encounter_changes import FEED_SCHEMA
 
 def feed(spark, fact, encounter, day, path):
     rows = fact.limit(1).withColumns({
-        "encounter_id": F.lit(encounter), "batch_id": F.lit(20260101).cast("long"),
+        "encounter_id": F.lit(encounter).cast("string"), "batch_id": F.lit(20260101).cast("long"),
         "loaded_at": F.lit(f"2026-01-{day:02d}").cast("timestamp")})
     rows.select(*FEED_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(path)
 
@@ -95,3 +95,15 @@ def test_age_bands_by_given_edges(spark, tmp_path):
     folder = write_star(star(spark, [{"patient_age": a} for a in (0, 3, 11, 17)]), str(tmp_path / "star"))
     bands = {r.age_band for r in outcomes.cost_by_age_band(spark, folder, edges=(1, 5, 12)).collect()}
     assert bands == {"<1", "1-4", "5-11", "12+"}
+
+
+def test_late_encounters_are_the_only_rows_written(spark, tmp_path):
+    tables = star(spark, [{}, {}])
+    folder = write_star(tables, str(tmp_path / "star"))
+    for encounter in ("E0000", "NEW", None):
+        feed(spark, tables.fact_encounters, encounter, 5, f"{folder}/encounter_changes.parquet")
+    for run in range(2):
+        assert loads.append_late_encounters(spark, folder, "appended").count() == 3
+    files = spark.table("appended.fact_encounters").inputFiles()
+    own = [f for f in files if "/star/fact_encounters.parquet/" in f]
+    assert own and spark.read.parquet(*[f for f in files if f not in own]).select("encounter_id").collect() == [("NEW",)]

@@ -28,13 +28,15 @@ def test_append_adds_only_new_ids_and_rewrites_no_file(spark, sf0001):
     table = loads.append_late_encounters(spark, sf0001, database=db)
     expected = duckdb_answer(sf0001, loads.APPEND_LATE_ENCOUNTERS_SQL)
     assert_same(table, expected)
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {db}.fact_encounters").filter("col_name = 'Location'").first()[1]
-    path = location.replace("file:", "")
-    before = {f: os.path.getmtime(os.path.join(path, f)) for f in os.listdir(path)}
+
+    def files():
+        return {f: os.path.getmtime(f.replace("file://", "")) for f in spark.table(f"{db}.fact_encounters").inputFiles()}
+
+    before = files()
+    assert os.path.join(sf0001, "fact_encounters.parquet") in {f.replace("file://", "") for f in before} and len(before) > 1
     again = loads.append_late_encounters(spark, sf0001, database=db)
     assert_same(again, expected)
-    after = {f: os.path.getmtime(os.path.join(path, f)) for f in os.listdir(path)}
-    assert before == after
+    assert files() == before
 
 
 def test_publish_star_schema_attaches_comments_and_keys(spark, sf0001):
