@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starmetrics.functions.dates import month_start
 from starmetrics.functions.rounding import cents, pct_unrounded, ratio
 from starmetrics.operators.joins import star_join
+from starmetrics.operators.ranges import first_range
 from starmetrics.plans.outcomes import age_band
 from starmetrics.sources.tables import StarTables
 
@@ -208,3 +209,47 @@ SELECT facility_id, facility_name, region, count(*) AS encounters, CAST(sum(r) A
        100 * sum(r) / nullif(sum(rate), 0) * any_value(overall) AS adjusted_rate_pct
 FROM e GROUP BY 1, 2, 3
 """
+
+
+# --- cost on equal terms -----------------------------------------------------------------------
+
+# (low, high, multiplier): what encounters of these ages cost, compared with others.
+COST_BANDS = [(0, 39, 0.8), (40, 64, 1.1), (65, 99, 1.6)]
+
+
+def age_adjusted_facility_cost(spark: SparkSession, tables_dir: str,
+                               cost_bands: list[tuple[float, float, float]] | None = None) -> DataFrame:
+    """Charges per facility with the effect of its patients' ages taken out.
+
+    An encounter's charges are divided by the multiplier of the first of ``cost_bands`` that holds
+    the age, or by 1 if none does. ``cost_index`` compares a facility's mean with that of all
+    encounters. Charges are added up by facility and age before any band is looked up.
+    """
+    rows = star_join(StarTables.read(spark, tables_dir), ["facility"], columns={"facility": ["facility_name", "region"]})
+    facility = ["facility_id", "facility_name", "region"]
+    by_age = rows.groupBy(*facility, "patient_age").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(cents("total_charges")).cast("double").alias("charges"))
+    bands = spark.createDataFrame([(i, float(low), float(high), float(m))
+                                   for i, (low, high, m) in enumerate(COST_BANDS if cost_bands is None else cost_bands)],
+                                  "place int, low double, high double, multiplier double")
+    each = (first_range(by_age, "patient_age", bands, "place")
+            .withColumn("adjusted", F.col("charges") / F.coalesce("multiplier", F.lit(1.0))))
+    per_facility = each.groupBy(*facility).agg(*[F.sum(c).alias(c) for c in ("rows", "charges", "adjusted")])
+    everywhere = Window.partitionBy(F.lit(0))      # one row per facility by now
+    mean = F.col("adjusted") / F.col("rows")
+    return per_facility.select(
+        *facility, F.col("rows").alias("encounters"), (F.col("charges") / F.col("rows") / 100).alias("avg_charges"),
+        (mean / 100).alias("adjusted_avg_charges"),
+        F.try_divide(mean, F.sum("adjusted").over(everywhere) / F.sum("rows").over(everywhere)).alias("cost_index"))
+
+
+AGE_ADJUSTED_FACILITY_COST_SQL = """
+WITH a AS (
+  SELECT f.facility_id, f.facility_name, f.region, e.total_charges,
+         e.total_charges / CASE WHEN e.patient_age BETWEEN 0 AND 39 THEN 0.8 WHEN e.patient_age BETWEEN 40 AND 64 THEN 1.1
+                                WHEN e.patient_age BETWEEN 65 AND 99 THEN 1.6 ELSE 1.0 END AS adjusted
+  FROM fact_encounters e JOIN dim_facility f ON e.facility_id = f.facility_id)
+SELECT facility_id, facility_name, region, count(*) AS encounters, avg(total_charges) AS avg_charges,
+       avg(adjusted) AS adjusted_avg_charges, avg(adjusted) / nullif((SELECT avg(adjusted) FROM a), 0) AS cost_index
+FROM a GROUP BY 1, 2, 3
+"""
