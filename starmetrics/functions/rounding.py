@@ -77,3 +77,12 @@ def mean_dollars(c) -> Column:
 def mean_dollars_rounded(c, digits: int = 0) -> Column:
     """Aggregate: mean of a dollar column, rounded half away from zero exactly."""
     return exact_round(F.sum(cents(c)), F.count(_col(c)) * 100, scale=1, digits=digits)
+
+
+def round_difference(difference: Column, digits: int = 1) -> Column:
+    """A difference of unrounded rates, rounded half away from zero.
+
+    Rates of 12.5 and 12.6 differ from their mean by exactly 0.05, but the doubles by
+    0.0499999...; digits that only binary fractions bring in are rounded off first.
+    """
+    return F.round(F.round(difference, 9), digits)

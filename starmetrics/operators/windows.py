@@ -37,6 +37,38 @@ def quantile_bin(df: DataFrame, order, n: int = 4, name: str = "quantile", parti
     return df.withColumn(name, F.ntile(n).over(_window(order, partition_by)))
 
 
+def spread_ranks(df: DataFrame, value: str, ties: list[str], parts: int = 200) -> DataFrame:
+    """``df`` with each row's place over the whole table, for tables that one task can't sort.
+
+    Adds ``rank`` (1 for the smallest ``value``, equal values share it), ``place`` (1, 2, ...,
+    equal values ordered by ``ties``) and ``rows`` (of the table).
+
+    Approximate quantiles cut the values into about ``parts`` ranges, which are sorted
+    separately; the number of rows in the ranges before is then added. Equal values are always
+    in the same range, so no tie crosses a border.
+    """
+    edges = df.select(F.percentile_approx(value, [i / parts for i in range(1, parts)], 20 * parts)).scalar()
+    cut = (df.withColumn("_edges", edges)
+           .withColumn("_part", F.size(F.filter("_edges", lambda edge: edge < F.col(value)))).drop("_edges"))
+    sizes = cut.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    upto = Window.partitionBy(F.lit(0)).orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = sizes.select("_part", (F.sum("_size").over(upto) - F.col("_size")).alias("_before"),
+                         F.sum("_size").over(Window.partitionBy(F.lit(0))).alias("rows"))
+    within = Window.partitionBy("_part")
+    return (cut.join(sizes, "_part")
+            .withColumn("rank", F.col("_before") + F.rank().over(within.orderBy(value)))
+            .withColumn("place", F.col("_before") + F.row_number().over(within.orderBy(value, *ties)))
+            .drop("_part", "_before"))
+
+
+def tile(place: str, rows: str, n: int) -> Column:
+    """The bin (1 to ``n``) of a place among ``rows``, as ``ntile`` numbers it: sizes differ by at
+    most one, larger bins first."""
+    return F.expr(f"""CAST(CASE WHEN {place} <= ({rows} % {n}) * ({rows} div {n} + 1)
+        THEN ({place} - 1) div ({rows} div {n} + 1)
+        ELSE {rows} % {n} + ({place} - 1 - ({rows} % {n}) * ({rows} div {n} + 1)) div greatest({rows} div {n}, 1) END + 1 AS INT)""")
+
+
 def period_change(df: DataFrame, value: str, order, name: str = "change", lag: int = 1,
                   partition_by=()) -> DataFrame:
     """Value minus the value ``lag`` rows earlier; null on the first rows.

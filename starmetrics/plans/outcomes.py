@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions.dates import month_start, year_window
 from starmetrics.functions.rounding import (cents, exact_round, mean_dollars, mean_dollars_rounded, pct,
-                                            pct_unrounded, sum_cents)
+                                            pct_unrounded, round_difference, sum_cents)
 from starmetrics.operators.aggregates import drill, global_row, pivot_counts
 from starmetrics.operators.joins import encounters_enriched, star_join
 from starmetrics.operators.metric_view import MetricView
 from starmetrics.operators.quantiles import exact_quantiles
-from starmetrics.operators.windows import top_k, top_per_group
+from starmetrics.operators.windows import spread_ranks, tile, top_k, top_per_group
 from starmetrics.sources.tables import StarTables
 
 ENCOUNTER_TYPES = ["Inpatient", "Outpatient", "Emergency"]
@@ -137,15 +137,13 @@ def provider_performance(spark: SparkSession, tables_dir: str, min_encounters: i
                 F.sum("length_of_stay_days").alias("los"))
            .filter(F.col("enc") >= min_encounters)
            .withColumn("rate", F.col("readmits") / F.col("enc")))
-    by_rate = Window.orderBy("rate")
-    quartile = Window.orderBy("rate", "provider_name", "specialty")
-    return agg.select(
+    return spread_ranks(agg, "rate", ["provider_name", "specialty"]).select(
         "provider_name", "specialty", "enc",
         pct("readmits", "enc").alias("readmit_rate_pct"),
         pct("comps", "enc").alias("comp_rate_pct"),
         exact_round("los", "enc", scale=1, digits=1).alias("avg_los_days"),
-        F.round(F.percent_rank().over(by_rate), 2).alias("readmit_pctile"),
-        F.ntile(4).over(quartile).cast("int").alias("readmit_quartile"))
+        F.round((F.col("rank") - 1) / F.greatest(F.col("rows") - 1, F.lit(1)), 2).alias("readmit_pctile"),
+        tile("place", "rows", 4).alias("readmit_quartile"))
 
 
 PROVIDER_PERFORMANCE_SQL = """
@@ -419,7 +417,7 @@ def facility_vs_region(spark: SparkSession, tables_dir: str) -> DataFrame:
            .withColumn("rate", pct_unrounded("r", "n")))
     peers = Window.partitionBy("region")
     return agg.select("region", "facility_name", pct("r", "n").alias("rate_pct"),
-                      F.round(F.col("rate") - F.avg("rate").over(peers), 1).alias("vs_region_avg_pts"))
+                      round_difference(F.col("rate") - F.avg("rate").over(peers)).alias("vs_region_avg_pts"))
 
 
 FACILITY_VS_REGION_SQL = """
@@ -429,7 +427,7 @@ WITH g AS (
   FROM fact_encounters e JOIN dim_facility f ON e.facility_id = f.facility_id
   GROUP BY 1, 2)
 SELECT region, facility_name, """ + _sql_pct("r", "n") + """ AS rate_pct,
-       round(rate - avg(rate) OVER (PARTITION BY region), 1) AS vs_region_avg_pts
+       round(round(rate - avg(rate) OVER (PARTITION BY region), 9), 1) AS vs_region_avg_pts
 FROM g
 """
 

@@ -1,11 +1,15 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from builders import star, write_star
+
 from starmetrics.operators.metric_view import MetricView
-from starmetrics.operators.windows import period_change, quantile_bin, rolling_mean, top_per_group, vs_peer
-from starmetrics.plans.outcomes import age_band
+from starmetrics.operators.windows import (period_change, quantile_bin, rolling_mean, spread_ranks, tile, top_per_group,
+                                           vs_peer)
+from starmetrics.plans.outcomes import age_band, facility_vs_region
 
 
 def test_peer_mean_is_unweighted_while_pooled_rate_is_weighted(spark):
@@ -60,3 +64,19 @@ def test_metric_view_grain_and_errors(spark):
         view.query(["visits"], by=["Provider"])
     with pytest.raises(KeyError):
         view.query(["nope"])
+
+
+@pytest.mark.parametrize("rows", [0, 1, 3, 500])
+def test_ranks_spread_over_tasks_equal_those_of_one_task(spark, rows):
+    df = spark.range(rows).selectExpr("string(id) AS k", "double((id * 7919) % 101 % 23) / 7 AS v")
+    by_value, by_key = Window.orderBy("v"), Window.orderBy("v", "k")
+    want = df.select("k", F.rank().over(by_value), F.row_number().over(by_key), F.ntile(4).over(by_key)).collect()
+    got = spread_ranks(df, "v", ["k"], parts=9)
+    assert sorted(want) == sorted(got.select("k", "rank", "place", tile("place", "rows", 4)).collect())
+    assert {r.rows for r in got.collect()} <= {rows}
+
+
+def test_differences_of_exact_halves_round_away_from_zero(spark, tmp_path):
+    facts = [{"facility_id": f, "readmitted_30d": int(i < r)} for f, r, n in (("F1", 1, 8), ("F2", 63, 500)) for i in range(n)]
+    rows = facility_vs_region(spark, write_star(star(spark, facts), str(tmp_path / "star"))).collect()
+    assert {(r.rate_pct, r.vs_region_avg_pts) for r in rows} == {(12.5, -0.1), (12.6, 0.1)}
