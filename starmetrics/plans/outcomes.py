@@ -24,6 +24,7 @@ from starmetrics.operators.joins import encounters_enriched, star_join
 from starmetrics.operators.metric_view import MetricView
 from starmetrics.operators.quantiles import exact_quantiles
 from starmetrics.operators.windows import spread_ranks, tile, top_k, top_per_group
+from starmetrics.session import written
 from starmetrics.sources.tables import StarTables
 
 ENCOUNTER_TYPES = ["Inpatient", "Outpatient", "Emergency"]
@@ -137,7 +138,7 @@ def provider_performance(spark: SparkSession, tables_dir: str, min_encounters: i
                 F.sum("length_of_stay_days").alias("los"))
            .filter(F.col("enc") >= min_encounters)
            .withColumn("rate", F.col("readmits") / F.col("enc")))
-    return spread_ranks(agg, "rate", ["provider_name", "specialty"]).select(
+    return spread_ranks(written(agg), "rate", ["provider_name", "specialty"]).select(
         "provider_name", "specialty", "enc",
         pct("readmits", "enc").alias("readmit_rate_pct"),
         pct("comps", "enc").alias("comp_rate_pct"),

@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job benefits from: adaptive execution re-plans joins and
 # shuffle partition counts from runtime sizes and splits skewed join partitions.
@@ -39,18 +40,22 @@ def build_session(master: str | None = None, app_name: str = "starmetrics",
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job state: streaming checkpoints, change logs, extracts.
 
-    The cluster names it in ``spark.checkpoint.dir``. When that is unset the
-    warehouse folder (``spark.sql.warehouse.dir``), which every executor can
-    reach because tables live there, is used instead.
+    The cluster names it in ``spark.checkpoint.dir``; the driver and every executor reach it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_starmetrics_work"
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back: for a small result of a large scan that
+    several steps need, so that the scan runs once, and survives the loss of executors."""
+    path = f"{work_root(df.sparkSession)}/intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def source_tag(tables_dir: str) -> str:
     """Short, stable tag naming a source folder, for per-source work areas."""
     return hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:10]
