@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from starmetrics.plans import (care_patterns, continuity, dashboard, facilities, forecasting, loads, outcomes,
+from starmetrics.plans import (care_patterns, continuity, dashboard, facilities, forecasting, loads, outcome_summary, outcomes,
                                quality, readmission_risk, refresh, restatements, streaming_loads, value_checks)
 
-_MODULES = (care_patterns, continuity, dashboard, facilities, forecasting, loads, outcomes, quality,
+_MODULES = (care_patterns, continuity, dashboard, facilities, forecasting, loads, outcome_summary, outcomes, quality,
             readmission_risk, refresh, restatements, streaming_loads, value_checks)
 
 # Job name -> function(spark, tables_dir, **params) returning a DataFrame.
