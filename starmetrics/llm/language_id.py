@@ -217,7 +217,8 @@ def with_language(docs: DataFrame, network: Network | None, text: str = "text")
     network all do."""
     sent = docs.sparkSession.sparkContext.broadcast(network)
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    rows = docs.select(F.struct(*others).alias("doc"), F.col(text).alias("text"))
+    lettered = F.when(F.col(text).rlike(r"\p{L}"), F.col(text))
+    rows = docs.select(F.struct(*others).alias("doc"), lettered.alias("text"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,16 +4,17 @@ ORC packs runs of integers tightly, cuts files into stripes that tasks read in p
 keeps row indexes and Bloom filters on the document id, so that a reader after a few documents
 skips nearly all stripes.
 
-Byte-level encoding never joins characters across a single space between words. Each batch
-therefore encodes its distinct words once and puts the documents together from them, which
-gives the same ids as encoding each document whole.
+Byte-level encoding never joins characters across a single space between words. So distinct
+words are encoded once, and the documents put together from them, which gives the same ids as
+encoding each document whole.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +29,8 @@ from starmetrics.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
-SLICE_BYTES = 14 << 20
+SLICE_BYTES = 3 << 20
+MOST_IDS = 6_000_000     # of the words that a worker remembers, before it starts anew
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
@@ -40,22 +42,71 @@ _SPACE = np.zeros(256, bool)
 _SPACE[list(SPACE_BYTES)] = True
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str) -> tuple[Tokenizer, np.ndarray]:
-    """The tokenizer and how many bytes each id stands for (byte-level: one character a byte)."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"      # one core a task
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True              # their strings in a text are ordinary text
-    size = np.zeros(tokenizer.get_vocab_size(), np.int64)
-    for piece, i in tokenizer.get_vocab().items():
-        size[i] = len(piece)
-    return tokenizer, size
+@dataclass
+class WordTable:
+    """The ids of words that this Python worker has met, by hash. It outlives tasks, so a word is
+    encoded again only after the table was full and started anew."""
+
+    tokenizer: Tokenizer
+    id_bytes: np.ndarray        # how many bytes each id stands for (byte-level: one character a byte)
+    special: list[bytes]        # texts that the tokenizer takes for one id, whatever is around them
+    hashes: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))      # ascending
+    starts: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+    counts: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+    ids: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
+
+    @classmethod
+    @lru_cache(maxsize=2)
+    def of(cls, path: str) -> "WordTable":
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"      # one core a task
+        tokenizer = Tokenizer.from_file(path)
+        size = np.zeros(tokenizer.get_vocab_size(), np.int64)
+        for piece, i in tokenizer.get_vocab().items():
+            size[i] = len(piece)
+        return cls(tokenizer, size, [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()])
+
+    def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the words in some order, that order, and how many each word has."""
+        counts, order, ids = np.zeros(len(words), np.int64), [], []
+        # Words with a space in front can stand in a row: encode many at once, cut the ids by bytes.
+        spaced = [i for i, w in enumerate(words) if w[0] == 0x20 and w[-1] not in SPACE_BYTES
+                  and w[1:2] not in b" \t\r\n\x0b\x0c" and not any(s in w for s in self.special)]
+        for low in range(0, len(spaced), 2000):
+            some = spaced[low:low + 2000]
+            encoded = np.array(self.tokenizer.encode(b"".join(words[i] for i in some).decode(), add_special_tokens=False).ids)
+            upto = np.searchsorted(np.cumsum(self.id_bytes[encoded]), np.cumsum([len(words[i]) for i in some]), "right")
+            counts[some] = np.diff(upto, prepend=0)
+            ids.append(encoded)
+            order += some
+        others = sorted(set(range(len(words))) - set(spaced))
+        for i, encoded in zip(others, self.tokenizer.encode_batch_fast([words[i].decode() for i in others],
+                                                                       add_special_tokens=False)):
+            counts[i] = len(encoded.ids)
+            ids.append(np.array(encoded.ids, np.int64))
+            order.append(i)
+        return np.concatenate([*ids, np.empty(0, np.int64)]).astype(np.int32), np.array(order, np.int64), counts
+
+    def find(self, hashes: np.ndarray, word: Callable[[int], bytes]) -> np.ndarray:
+        """The place in the table of each of the distinct ``hashes``; ``word(i)`` gives the i-th word."""
+        if len(self.ids) > MOST_IDS:
+            self.hashes, self.starts, self.counts, self.ids = self.hashes[:0], self.starts[:0], self.counts[:0], self.ids[:0]
+        at = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
+        new = np.flatnonzero(self.hashes[at] != hashes) if len(self.hashes) else np.arange(len(hashes))
+        if len(new):
+            ids, order, counts = self._encode([word(i) for i in new.tolist()])
+            starts = np.empty(len(new), np.int64)
+            starts[order] = len(self.ids) + np.cumsum(counts[order]) - counts[order]
+            known = np.concatenate([self.hashes, hashes[new]])
+            sort = np.argsort(known, kind="stable")
+            self.hashes, self.ids = known[sort], np.concatenate([self.ids, ids])
+            self.starts, self.counts = (np.concatenate(p)[sort] for p in ((self.starts, starts), (self.counts, counts)))
+            at = np.searchsorted(self.hashes, hashes)
+        return at
 
 
 def encode_block(block: Block, path: str, end_id: int | None = END_ID) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the block's texts in a row, and how many each text has."""
-    tokenizer, id_bytes = _tokenizer(path)
-    data = block.data
+    table, data = WordTable.of(path), block.data
     space = _SPACE[data]
     # A word starts at a space between two other characters, or where its text starts.
     cut = np.zeros(len(data), bool)
@@ -66,41 +117,18 @@ def encode_block(block: Block, path: str, end_id: int | None = END_ID) -> tuple[
     cut[texts] = True
     begin = np.flatnonzero(cut)
     end = np.append(begin[1:], len(data))
-    _, first, word = np.unique(span_hashes(running_sum(data), begin, end), return_index=True, return_inverse=True)
+    hashes, first, word = np.unique(span_hashes(running_sum(data), begin, end), return_index=True, return_inverse=True)
     raw = data.tobytes()
-    words = [raw[a:b] for a, b in zip(begin[first].tolist(), end[first].tolist())]
-
-    # Words with a space in front can stand in a row: encode many at once, cut the ids by bytes.
-    ids: list[np.ndarray] = []
-    counts = np.zeros(len(words), np.int64)
-    order = []
-    spaced = [i for i, w in enumerate(words) if w[0] == 0x20 and w[-1] not in SPACE_BYTES and w[1:2] not in b" \t\r\n\x0b\x0c"]
-    for low in range(0, len(spaced), 2000):
-        some = spaced[low:low + 2000]
-        encoded = np.array(tokenizer.encode(b"".join(words[i] for i in some).decode(), add_special_tokens=False).ids)
-        stops = np.cumsum(id_bytes[encoded])
-        upto = np.searchsorted(stops, np.cumsum([len(words[i]) for i in some]), "right")
-        counts[some] = np.diff(upto, prepend=0)
-        ids.append(encoded)
-        order += some
-    others = sorted(set(range(len(words))) - set(spaced))
-    for i, encoded in zip(others, tokenizer.encode_batch_fast([words[i].decode() for i in others],
-                                                              add_special_tokens=False)):
-        counts[i] = len(encoded.ids)
-        ids.append(np.array(encoded.ids, np.int64))
-        order.append(i)
-    pool = np.concatenate([*ids, np.empty(0, np.int64)]).astype(np.int64)
-    at = np.empty(len(words), np.int64)
-    at[order] = np.cumsum(counts[order]) - counts[order]
-
-    size = counts[word]
+    at = table.find(hashes, lambda i: raw[begin[first[i]]:end[first[i]]])[word]
+
+    size = table.counts[at]
     owner = np.searchsorted(block.starts, begin, "right") - 1
     extra = end_id is not None
     per_text = np.bincount(owner, size, minlength=block.n).astype(np.int64) + extra
     out = np.full(int(per_text.sum()), end_id or 0, np.int32)
     place = np.cumsum(size) - size + owner * extra
     run = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
-    out[np.repeat(place, size) + run] = pool[np.repeat(at[word], size) + run]
+    out[np.repeat(place, size) + run] = table.ids[np.repeat(table.starts[at], size) + run]
     return out, per_text
 
 

@@ -164,9 +164,10 @@ def test_benchmark_passages_are_found_and_cut(spark):
 
 def test_token_files_equal_whole_encoding(spark, docs, tmp_path):
     path = str(tmp_path / "ids")
+    marked = ["one <|endoftext|> two", "<|endoftext|>", "a<|endoftext|>b  <|endoftext|> c", "<|endoftext| >", " <|endoftext|>\n"]
+    docs = docs.unionByName(spark.createDataFrame([(1000 + i, t, None, None, None) for i, t in enumerate(marked)], SCHEMA))
     token_files.write_token_files(docs, path)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER))
-    tokenizer.encode_special_tokens = True
     rows = sorted(docs.collect(), key=lambda r: (r.doc_id is not None, r.doc_id or 0, r.text or ""))
     start, expected = 0, []
     for row in rows:
@@ -203,3 +204,10 @@ def test_empty_tables(spark):
                    decontamination.remove_passages(none, items), personal_data.redact_documents(none),
                    piece_sampling.sampled_pieces(none), language_id.with_language(none, language_id.train_on(none))):
         assert result.count() == 0
+
+
+def test_texts_without_letters_have_no_language(spark):
+    network = language_id.train(["the cat and the dog", "der Hund und die Katze"] * 20, ["en", "de"] * 20)
+    texts = ["— “…” –", "🙂 🙂", "１２３ ４５", "12 - 3", None, "the dog", "Ж"]
+    rows = language_id.with_language(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), network)
+    assert [r.lang_pred == "und" for r in rows.orderBy("doc.doc_id").collect()] == [True] * 5 + [False] * 2
