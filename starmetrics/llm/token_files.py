@@ -30,7 +30,7 @@ from starmetrics.sources.tables import read_table
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 SLICE_BYTES = 3 << 20
-MOST_IDS = 6_000_000     # of the words that a worker remembers, before it starts anew
+MOST_IDS = 12_000_000    # of the words that a worker remembers, before it starts anew
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
@@ -65,41 +65,43 @@ class WordTable:
             size[i] = len(piece)
         return cls(tokenizer, size, [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()])
 
-    def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _encode(self, raw: bytes, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
         """Ids of the words in some order, that order, and how many each word has."""
-        counts, order, ids = np.zeros(len(words), np.int64), [], []
         # Words with a space in front can stand in a row: encode many at once, cut the ids by bytes.
-        spaced = [i for i, w in enumerate(words) if w[0] == 0x20 and w[-1] not in SPACE_BYTES
-                  and w[1:2] not in b" \t\r\n\x0b\x0c" and not any(s in w for s in self.special)]
+        plain = (end - begin > 1) & (data[begin] == 0x20) & ~_SPACE[data[end - 1]]
+        plain[plain] = ~_SPACE[data[begin[plain] + 1]]
+        if any(s in raw for s in self.special):
+            plain &= [not any(s in raw[a:b] for s in self.special) for a, b in zip(begin.tolist(), end.tolist())]
+        counts, ids = np.zeros(len(begin), np.int64), []
+        spaced, others = np.flatnonzero(plain), np.flatnonzero(~plain)
         for low in range(0, len(spaced), 2000):
             some = spaced[low:low + 2000]
-            encoded = np.array(self.tokenizer.encode(b"".join(words[i] for i in some).decode(), add_special_tokens=False).ids)
-            upto = np.searchsorted(np.cumsum(self.id_bytes[encoded]), np.cumsum([len(words[i]) for i in some]), "right")
-            counts[some] = np.diff(upto, prepend=0)
+            size = end[some] - begin[some]
+            stops = np.cumsum(size)
+            row = data[np.repeat(begin[some] - stops + size, size) + np.arange(stops[-1])].tobytes()
+            encoded = np.array(self.tokenizer.encode(row.decode(), add_special_tokens=False).ids)
+            counts[some] = np.diff(np.searchsorted(np.cumsum(self.id_bytes[encoded]), stops, "right"), prepend=0)
             ids.append(encoded)
-            order += some
-        others = sorted(set(range(len(words))) - set(spaced))
-        for i, encoded in zip(others, self.tokenizer.encode_batch_fast([words[i].decode() for i in others],
-                                                                       add_special_tokens=False)):
+        words = [raw[a:b].decode() for a, b in zip(begin[others].tolist(), end[others].tolist())]
+        for i, encoded in zip(others, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             counts[i] = len(encoded.ids)
             ids.append(np.array(encoded.ids, np.int64))
-            order.append(i)
-        return np.concatenate([*ids, np.empty(0, np.int64)]).astype(np.int32), np.array(order, np.int64), counts
+        return np.concatenate([*ids, np.empty(0, np.int64)]).astype(np.int32), np.concatenate([spaced, others]), counts
 
-    def find(self, hashes: np.ndarray, word: Callable[[int], bytes]) -> np.ndarray:
-        """The place in the table of each of the distinct ``hashes``; ``word(i)`` gives the i-th word."""
+    def find(self, hashes: np.ndarray, raw: bytes, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The place in the table of each of the distinct words of a block, given by hash, begin and end."""
         if len(self.ids) > MOST_IDS:
             self.hashes, self.starts, self.counts, self.ids = self.hashes[:0], self.starts[:0], self.counts[:0], self.ids[:0]
         at = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
         new = np.flatnonzero(self.hashes[at] != hashes) if len(self.hashes) else np.arange(len(hashes))
         if len(new):
-            ids, order, counts = self._encode([word(i) for i in new.tolist()])
+            ids, order, counts = self._encode(raw, data, begin[new], end[new])
             starts = np.empty(len(new), np.int64)
             starts[order] = len(self.ids) + np.cumsum(counts[order]) - counts[order]
-            known = np.concatenate([self.hashes, hashes[new]])
-            sort = np.argsort(known, kind="stable")
-            self.hashes, self.ids = known[sort], np.concatenate([self.ids, ids])
-            self.starts, self.counts = (np.concatenate(p)[sort] for p in ((self.starts, starts), (self.counts, counts)))
+            place = np.searchsorted(self.hashes, hashes[new])      # both are ascending
+            self.hashes, self.starts, self.counts = (np.insert(old, place, add) for old, add in (
+                (self.hashes, hashes[new]), (self.starts, starts), (self.counts, counts)))
+            self.ids = np.concatenate([self.ids, ids])
             at = np.searchsorted(self.hashes, hashes)
         return at
 
@@ -118,8 +120,7 @@ def encode_block(block: Block, path: str, end_id: int | None = END_ID) -> tuple[
     begin = np.flatnonzero(cut)
     end = np.append(begin[1:], len(data))
     hashes, first, word = np.unique(span_hashes(running_sum(data), begin, end), return_index=True, return_inverse=True)
-    raw = data.tobytes()
-    at = table.find(hashes, lambda i: raw[begin[first[i]]:end[first[i]]])[word]
+    at = table.find(hashes, data.tobytes(), data, begin[first], end[first])[word]
 
     size = table.counts[at]
     owner = np.searchsorted(block.starts, begin, "right") - 1
