@@ -252,9 +252,10 @@ def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page
                 .agg(F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high"))
                 .where(f"pages >= {SAME_ON} and low = high")
                 .groupBy("host").agg(F.collect_set("slot").alias("constant")))
-    template = aligned.join(constant, "host").select(
+    # Written first, so that its size is known: a small template goes to the pages, which then stay put.
+    template = staged.save(aligned.join(constant, "host").select(
         "host", "shape", F.expr("filter(sequence(0, size(slot_of) - 1), i -> array_contains(constant, slot_of[i]))")
-        .alias("template"))
+        .alias("template")), "template")
     kept = "filter(blocks, b -> template is null or not array_contains(template, b.node))"
     return parsed.join(template, ["host", "shape"], "left").select(
         "page_id", "url", F.expr(f"array_join(transform({kept}, b -> b.text), '\\n')").alias("text"))
