@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir", help="folder holding <table>.parquet files")
     run.add_argument("-p", "--param", action="append", default=[], help="job parameter name=value")
     run.add_argument("--master", default=None, help="Spark master (default: from the environment)")
+    run.add_argument("--shared-dir", default=None, help="folder for job state that driver and executors share")
     run.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
     run.add_argument("--output", default=None, help="write the result here instead of printing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
@@ -55,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     params = dict(p.split("=", 1) for p in args.param)
     if args.job == "verify_conformed_facilities":
         params.setdefault("fail", "true")       # a failed verification fails the run
-    spark = build_session(master=args.master)
+    spark = build_session(master=args.master, conf={"spark.checkpoint.dir": args.shared_dir} if args.shared_dir else None)
     try:
         df = JOBS[args.job](spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})
         if args.output:
