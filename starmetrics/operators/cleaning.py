@@ -107,15 +107,9 @@ def conform_facilities(raw: DataFrame, order_by: list[str] = ("source_file", "li
     takes the greatest non-empty region among the de-duplicated rows.
     """
     order_by = list(order_by)
-    cleaned = raw.select(
-        *order_by,
-        strip("facility_id").alias("facility_id"),
-        squish("facility_name").alias("facility_name"),
-        title_letter_runs(squish("type")).alias("type"),
-        squish("city").alias("city"),
-        standardize_code("state").alias("state"),
-        squish("region").alias("region"),
-    )
+    cleaned = normalize_whitespace(raw.select(*order_by, *FACILITY_COLUMNS), ["facility_id"], collapse=False)
+    cleaned = normalize_whitespace(cleaned, ["facility_name", "type", "city", "region"])
+    cleaned = standardize_state(proper_case(cleaned, ["type"]), "state")
     kept = drop_blank_keys(cleaned, ["facility_id"])
     latest = dedupe_last(kept, ["facility_id"], order_by)
     if region_fill == "first":

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_raw_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, columns: list[str], multi_line: bool = False) -> DataFrame:
     """Bronze read: header row, comma-delimited, every column text, nothing trimmed.
 
     ``columns`` names the file's columns in header order (the header line
@@ -17,6 +17,9 @@ def read_raw_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     in it (file split start, then position within the split), so order-
     dependent cleaning can run after any shuffle. Spark skips blank lines; a
     line of only commas is kept as nulls.
+
+    With ``multi_line`` quoted fields may hold line breaks; each file is then
+    read by one task, as Spark can't split it.
     """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     rows = (spark.read.schema(schema)
@@ -25,7 +28,7 @@ def read_raw_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFram
             .option("ignoreTrailingWhiteSpace", False)
             .option("quote", '"').option("escape", '"')
             .option("mode", "PERMISSIVE")
-            .option("multiLine", True)      # quoted fields may hold line breaks
+            .option("multiLine", multi_line)
             .csv(path))
     return rows.select(
         F.col("_metadata.file_path").alias("source_file"),

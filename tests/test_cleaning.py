@@ -1,7 +1,7 @@
 import os
 import tempfile
 
-from starmetrics.operators.cleaning import conform_facilities
+from starmetrics.operators.cleaning import conform_facilities, fill_sentinel
 from starmetrics.plans.facilities import RAW_COLUMNS, RAW_HEADER, compare_dimensions, inject_defects
 from starmetrics.sources.csv import read_raw_csv, write_raw_csv
 
@@ -71,3 +71,8 @@ def test_round_trip_through_a_csv_file_is_exact(spark):
     assert raw.filter("facility_id = 'F1'").first().facility_name == "  North Clinic, Main Campus "
     conformed = conform_facilities(raw, ["source_file", "line_order"])
     assert compare_dimensions(conformed, dim, "facility_id").count() == 0
+
+
+def test_missing_codes_become_a_sentinel(spark):
+    df = spark.createDataFrame([("X1",), (" X1 ",), ("",), (" \u00a0",), (None,)], "code string")
+    assert [r.code for r in fill_sentinel(df, "code").collect()] == ["X1", "X1", "NONE", "NONE", "NONE"]

@@ -78,7 +78,7 @@ def test_malformed_dates_are_errors():
 def test_quoted_line_breaks_survive_a_csv_file(spark, tmp_path):
     rows = spark.createDataFrame([(1.0, "a\nb", "x, y"), (2.0, "c", 'say "d"')], "pos double, one string, two string")
     path = write_raw_csv(rows, str(tmp_path / "csv"), ["one", "two"], "pos", ["one", "two"])
-    back = read_raw_csv(spark, path, ["one", "two"]).orderBy("line_order").select("one", "two").collect()
+    back = read_raw_csv(spark, path, ["one", "two"], multi_line=True).orderBy("line_order").select("one", "two").collect()
     assert [tuple(r) for r in back] == [("a\nb", "x, y"), ("c", 'say "d"')]
 
 
