@@ -77,8 +77,16 @@ def version_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
 
 
 def exact_repeats(df: DataFrame) -> DataFrame:
-    """One row: ``repeats`` = rows that copy an earlier row (k copies count k - 1)."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """One row: ``repeats`` = rows that copy an earlier row (k copies count k - 1).
+
+    Rows are grouped by 128 bits of hashes over their values and over which of them are null,
+    so a task holds few bytes for each row, however wide it is. Nested values are compared whole.
+    """
+    nested = [F.col(f"`{c}`") for c, kind in df.dtypes if kind.startswith(("array", "struct", "map"))]
+    plain = [F.col(f"`{c}`") for c, kind in df.dtypes if not kind.startswith(("array", "struct", "map"))]
+    nulls = F.concat(F.lit(""), *[F.when(c.isNull(), "1").otherwise("0") for c in plain])
+    rows = df.select(F.xxhash64(nulls, *plain).alias("_a"), F.xxhash64(F.lit("second"), *plain, nulls).alias("_b"), *nested)
+    per_row = rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns]).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("repeats"))
 
 

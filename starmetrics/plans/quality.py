@@ -81,8 +81,8 @@ def feed_report(changes: DataFrame, tables: StarTables) -> DataFrame:
     repeats = exact_repeats(changes).withColumnRenamed("repeats", "repeated_row")
     orphans = orphan_counts(changes, [(col, frames[p], pc, label) for label, col, p, pc in _FEED_LINKS])
     versions = (changes.filter(F.col("encounter_id").isNotNull())
-                .groupBy("encounter_id").agg(F.countDistinct("loaded_at").alias("v"))
-                .agg(F.count_if(F.col("v") > 1).cast("bigint").alias("multi_version")))
+                .groupBy("encounter_id").agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+                .agg(F.count_if(F.col("first") < F.col("last")).cast("bigint").alias("multi_version")))
     names = ["null_key", "repeated_row", *[label for label, *_ in _FEED_LINKS], "multi_version"]
     sources = {"null_key": nulls, "repeated_row": repeats, "multi_version": versions}
     parts = []

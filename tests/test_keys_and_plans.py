@@ -18,6 +18,14 @@ def test_primary_key_and_orphan_counts(spark):
     assert exact_repeats(spark.createDataFrame([(1,), (1,), (1,), (2,)], "v int")).first().repeats == 2
 
 
+def test_repeats_are_grouped_by_short_keys(spark):
+    rows = [("a", None, [None, 1]), (None, "a", [None, 1]), ("a", None, [1, None]), ("a", None, [None, 1])]
+    assert exact_repeats(spark.createDataFrame(rows, "x string, y string, z array<int>")).first().repeats == 1
+    wide = exact_repeats(spark.createDataFrame([("a", "b"), ("a", "b")], "x string, y string"))
+    plan = wide._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [_a" in plan and "Aggregate [x" not in plan and wide.first().repeats == 1
+
+
 def test_star_key_report_has_23_checks(spark, sf0001):
     rows = quality.validate_star_keys(spark, sf0001).collect()
     assert len(rows) == 23
