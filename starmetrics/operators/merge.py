@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BITMAP_BITS = 1 << 26       # of changed keys: 8 MB in at most a million rows, whatever the tables hold
+
 
 def split_loadable(changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """(rows with a key, rows without one). Rows without a key cannot be loaded."""
@@ -29,14 +31,27 @@ def latest_versions(changes: DataFrame, key: str, version: str, columns: list[st
     return picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in payload]).select(*columns, version)
 
 
-def upsert(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Rows of ``updates`` replace or add rows of ``current`` by key.
+def without_keys(current: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    """Rows of ``current`` whose key is not among those of ``changed``; null keys stay.
 
-    Anti join + union: the current rows are shuffled once on the key; the
-    plan never joins all update versions against all rows.
+    A bitmap of the changed keys' hashes, of one size for any input, shows which rows surely
+    stay: these are neither shuffled nor sorted, and keep their order. An anti join decides
+    about the others.
     """
-    kept = current.join(updates.select(key), on=key, how="left_anti")
-    return kept.unionByName(updates.select(*current.columns))
+    keys = changed.select(key)
+    bit = F.pmod(F.xxhash64(key), F.lit(BITMAP_BITS))
+    bitmap = (keys.select(bit.alias("_bit")).groupBy(F.expr("_bit div 64").alias("_word"))
+              .agg(F.expr("bit_or(shiftleft(1L, cast(_bit % 64 as int)))").alias("_bits")))
+    marked = (current.withColumn("_bit", bit).withColumn("_word", F.expr("_bit div 64"))
+              .join(F.broadcast(bitmap), "_word", "left")
+              .withColumn("_hit", F.expr("coalesce(shiftright(_bits, cast(_bit % 64 as int)) & 1, 0) = 1")))
+    stay = marked.where("not _hit").select(*current.columns)
+    return stay.unionByName(marked.where("_hit").select(*current.columns).join(keys, on=key, how="left_anti"))
+
+
+def upsert(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """Rows of ``updates`` replace or add rows of ``current`` by key."""
+    return without_keys(current, updates, key).unionByName(updates.select(*current.columns))
 
 
 def new_rows(current: DataFrame, candidates: DataFrame, key: str) -> DataFrame:

@@ -6,7 +6,7 @@ complete, so no reader ever sees a half-written table, and a load can read
 the table it replaces.
 
 At very large scale the merge rewrites the fact table (copy-on-write on plain
-Parquet): one shuffle of the fact on encounter_id against the changed keys.
+Parquet), but only rows whose key may have changed are shuffled.
 """
 
 from __future__ import annotations

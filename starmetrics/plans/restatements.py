@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions.dates import month_start
 from starmetrics.functions.rounding import mean_dollars, pct_unrounded
+from starmetrics.operators.merge import without_keys
 from starmetrics.plans.loads import current_fact, publish_table, quarantine_unloadable
 from starmetrics.session import default_database
 from starmetrics.sources import catalog
@@ -33,7 +34,7 @@ def latest_feed_rows(changes: DataFrame, deletions: DataFrame) -> DataFrame:
 
 def apply_latest(current: DataFrame, latest: DataFrame) -> DataFrame:
     """``current`` with each encounter of ``latest_feed_rows`` replaced, added or removed."""
-    return (current.select(*FACT_COLUMNS).join(latest, "encounter_id", "left_anti")
+    return (without_keys(current.select(*FACT_COLUMNS), latest, "encounter_id")
             .unionByName(latest.where("not last.gone").select("last.row.*")))
 
 

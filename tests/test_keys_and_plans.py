@@ -4,6 +4,7 @@ import tempfile
 import pytest
 
 from builders import star, write_star
+from starmetrics.operators import merge
 from starmetrics.operators.keys import exact_repeats, orphan_counts, primary_key_violations
 from starmetrics.plans import continuity, outcomes, quality
 
@@ -26,6 +27,23 @@ def test_repeats_are_grouped_by_short_keys(spark):
     assert "Aggregate [_a" in plan and "Aggregate [x" not in plan and wide.first().repeats == 1
 
 
+def test_rows_that_no_update_touches_are_not_shuffled(spark, monkeypatch):
+    current = spark.createDataFrame([(None, -1), *((f"k{i}", i) for i in range(300))], "k string, v int").coalesce(1)
+    updates = spark.createDataFrame([("k7", 1007), ("new", 1000)], "k string, v int")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        want = [-1, *(i for i in range(300) if i != 7), 1007, 1000]
+        assert [r.v for r in merge.upsert(current, updates, "k").collect()] == want
+        # In a bitmap of few bits many keys fall together; the exact join decides about them.
+        monkeypatch.setattr(merge, "BITMAP_BITS", 64)
+        many = updates.union(spark.createDataFrame([(f"k{i}", -i) for i in range(100, 200)], "k string, v int"))
+        rows = {r.k: r.v for r in merge.upsert(current, many, "k").collect()}
+        assert len(rows) == 302 and rows[None] == -1 and rows["k150"] == -150 and rows["k99"] == 99
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_star_key_report_has_23_checks(spark, sf0001):
     rows = quality.validate_star_keys(spark, sf0001).collect()
     assert len(rows) == 23
