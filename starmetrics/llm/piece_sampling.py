@@ -35,6 +35,7 @@ SLICE_BYTES = 2 << 20
 DRAWN_BYTES = 1 << 20     # of a slice, for which paths are drawn at once
 LONGEST = 64        # bytes of a word in the lattice; pieces don't reach across its parts
 EVEN = 6.0          # per byte: keeps the sums over such a word within a float's range
+LOW_BITS = np.uint64(0xFFFFF)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,7 +47,8 @@ class Vocabulary:
     ids: np.ndarray
     weights: np.ndarray
     lengths: list[int]
-    likely: np.ndarray          # bits of the hashes, to pass over most other spans quickly
+    slots: np.ndarray           # by the low bits of a hash: where such hashes begin, or -1
+    slot_size: int              # most hashes with the same low bits
     byte_ids: np.ndarray
     piece_bytes: np.ndarray     # of bytes objects
 
@@ -69,13 +71,27 @@ class Vocabulary:
         ends = np.cumsum([len(t) for t in texts])
         starts = ends - [len(t) for t in texts]
         hashes = span_hashes(running_sum(data), starts, ends)
-        order = np.argsort(hashes)
+        low = (hashes & LOW_BITS).astype(np.int64)
+        order = np.argsort(low, kind="stable")
         weights = -np.log(np.array(ranks) + 10.0)
         weights -= np.log(np.exp(weights).sum())
-        likely = np.zeros(1 << 20, bool)
-        likely[(hashes & np.uint64(0xFFFFF)).astype(np.int64)] = True
-        return cls(hashes[order], np.array(ids)[order], weights[order], sorted({len(t) for t in texts}), likely,
-                   byte_ids, np.array(piece_bytes, object))
+        used, first, counts = np.unique(low[order], return_index=True, return_counts=True)
+        slots = np.full(int(LOW_BITS) + 1, -1, np.int32)
+        slots[used] = first
+        return cls(hashes[order], np.array(ids)[order], weights[order], sorted({len(t) for t in texts}), slots,
+                   int(counts.max(initial=0)), byte_ids, np.array(piece_bytes, object))
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes belong to pieces, and to which ones."""
+        found = self.slots[(hashes & LOW_BITS).astype(np.int64)]
+        at = np.flatnonzero(found >= 0)
+        hashes, found = hashes[at], found[at]
+        same = self.hashes[found] == hashes
+        for _ in range(1, self.slot_size):
+            other = np.flatnonzero(~same)
+            place = np.minimum(found[other] + 1, len(self.hashes) - 1)
+            found[other], same[other] = place, self.hashes[place] == hashes[other]
+        return at[same], found[same]
 
 
 class Lattice:
@@ -92,14 +108,11 @@ class Lattice:
         matches = []
         whole = np.zeros(n, bool)       # a character that is a piece by itself starts here
         width = np.select([data < 0x80, data < 0xC0, data < 0xE0, data < 0xF0], [1, 0, 2, 3], 4)
+        left = (self.word_end - place).astype(np.int16)
         for length in reversed(vocabulary.lengths):         # long pieces first: they are likelier
-            at = place[place + length <= self.word_end]
-            hashes = span_hashes(total, at, at + length)
-            maybe = vocabulary.likely[(hashes & np.uint64(0xFFFFF)).astype(np.int64)]
-            at, hashes = at[maybe], hashes[maybe]
-            found = np.minimum(np.searchsorted(vocabulary.hashes, hashes), len(vocabulary.hashes) - 1)
-            same = vocabulary.hashes[found] == hashes
-            at, found = at[same], found[same].astype(np.int32)
+            at = place[left >= length]
+            same, found = vocabulary.find(span_hashes(total, at, at + length))
+            at = at[same]
             whole[at[width[at] == length]] = True
             matches.append((at, length, found))
         # Bytes stand in for characters without a piece.
@@ -125,7 +138,6 @@ class Lattice:
         del slot
 
         # Sums over all ways to finish a word, from its end backwards; all words in step.
-        left = (self.word_end - place).astype(np.int16)
         order = np.argsort(left, kind="stable")
         order = order[degree[order] > 0]
         steps = np.searchsorted(left[order], np.arange(1, int(left.max(initial=0)) + 2)).tolist()

@@ -94,6 +94,14 @@ def test_language_model_probabilities_sum_to_one(spark):
         assert math.isclose(sum(seen.values()) + 10 ** context.backoff * rest, 1.0, rel_tol=1e-9)
 
 
+def test_pieces_are_found_by_their_hashes_where_low_bits_agree():
+    vocabulary = piece_sampling.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], piece_sampling.MODEL))
+    assert vocabulary.slot_size > 1
+    other = vocabulary.hashes ^ np.uint64(1 << 40)
+    at, found = vocabulary.find(np.concatenate([other, vocabulary.hashes]))
+    assert (at == len(other) + np.arange(len(other))).all() and (found == np.arange(len(other))).all()
+
+
 def test_samples_are_distinct_and_follow_their_probabilities():
     vocabulary = piece_sampling.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], piece_sampling.MODEL))
     column, first = pa.array(["the cat"] * 8000), Counter()
