@@ -15,7 +15,9 @@ What keeps the work near-linear, without leaving any link out:
   earliest, which joins most of a large family of copies;
 * the number of prefix tokens that a node shares with anyone bounds its overlap with any
   partner, so most nodes are out before pairs are formed;
-* the second pass forms pairs between different groups only.
+* the second pass forms pairs between different groups only, and refuses those whose sets surely
+  differ too much: each set has 512 bits that say which hash ranges hold an odd number of its
+  tokens, and two sets differ in at least as many tokens as bits.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from starmetrics.sources.tables import read_table
 
 BUCKETS = 1 << 20           # entries of the frequency table: 4 MB, whatever the corpus holds
 EXTRA_MATCHES = (1, 2, 3, 4, 6, 8)
+PARITY_LONGS = 8
 
 
 def _shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -55,6 +58,12 @@ def _node(s: np.ndarray) -> int | None:
     return int(mix(mix(s).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) if len(s) else None
 
 
+def _parity(s: np.ndarray) -> np.ndarray:
+    """For each of equal ranges of hashes, a bit that says whether it holds an odd number of members."""
+    shift = np.uint64(64 - (64 * PARITY_LONGS).bit_length() + 1)
+    return np.packbits(np.bincount((s >> shift).astype(np.int64), minlength=64 * PARITY_LONGS) % 2 == 1).view(np.int64)
+
+
 def _bucket_counts(docs: DataFrame, text: str, size: int) -> np.ndarray:
     """How many shingles of the corpus fall into each hash bucket."""
     parts = 64
@@ -98,7 +107,7 @@ def _matches(cost: np.ndarray, base: int, n: int, percent: int) -> int:
 
 
 def _prefixes(docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
-    """Per document: node (a hash of its whole set), set size, tokens to share, and prefix."""
+    """Per document: node (a hash of its whole set), set size, tokens to share, prefix and parity bits."""
     counts = _bucket_counts(docs, text, size)
     usual = counts.mean() + 3 * np.sqrt(counts.mean())
     shared = docs.sparkSession.sparkContext.broadcast(np.maximum(counts - usual, 0).astype(np.float32))
@@ -106,11 +115,12 @@ def _prefixes(docs: DataFrame, doc_id: str, text: str, size: int, percent: int)
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         excess = shared.value
         for batch in batches:
-            nodes, sizes, matches, prefixes = [], [], [], []
+            nodes, sizes, matches, prefixes, parities = [], [], [], [], []
             for s in _shingle_sets(batch.column(1), size):
                 n = len(s)
                 nodes.append(_node(s))
                 sizes.append(n)
+                parities.append(_parity(s))
                 if not n:
                     matches.append(0)
                     prefixes.append(b"")
@@ -122,11 +132,12 @@ def _prefixes(docs: DataFrame, doc_id: str, text: str, size: int, percent: int)
                 matches.append(k)
                 prefixes.append(s[order[:base + k - 1]].tobytes())
             yield pa.record_batch([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                                   pa.array(matches, pa.int32()), pa.array(prefixes, pa.binary())],
-                                  ["doc_id", "node", "n", "k", "prefix"])
+                                   pa.array(matches, pa.int32()), pa.array(prefixes, pa.binary()),
+                                   pa.array(parities, pa.list_(pa.int64()))],
+                                  ["doc_id", "node", "n", "k", "prefix", "parity"])
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), text).mapInArrow(
-        prefix, "doc_id long, node long, n long, k int, prefix binary")
+        prefix, "doc_id long, node long, n long, k int, prefix binary, parity array<long>")
 
 
 def _postings(nodes: DataFrame, extra: str = "") -> DataFrame:
@@ -230,16 +241,21 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                           .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
                 .withColumn("mixed", F.min("root").over(token) != F.max("root").over(token))
                 .where("mixed").drop("mixed"))
+    parity = known.groupBy("node").agg(F.first("parity").alias("parity")).select(
+        "node", *(F.col("parity")[i].alias(f"bits{i}") for i in range(PARITY_LONGS)))
+    postings = staged.save(postings.join(parity, "node"), "postings").repartition("token")    # both sides share it
     other = postings.toDF(*(c if c == "token" else f"other_{c}" for c in postings.columns))
     # The first k common tokens of partners come early in both: what follows a later token is too
     # little for the overlap they need.
     overlap = f"({percent} * (n + other_n) + {99 + percent}) div {100 + percent}"
     early = f"place < n - {overlap} + least(k, other_k) and other_place < other_n - {overlap} + least(k, other_k)"
+    differing = " + ".join(f"bit_count(bits{i} ^ other_bits{i})" for i in range(PARITY_LONGS))
     pairs = (postings.join(other, "token")
              .where("root <> other_root and (n < other_n or n = other_n and node < other_node)")
              .where(f"100 * n >= {percent} * other_n")
              .where(f"least(shared, other_shared) >= {needed.format('other_')}")
              .where(early)
+             .where(f"{differing} <= n + other_n - 2 * ({overlap})")
              .groupBy(F.col("node").alias("a"), F.col("other_node").alias("b"), F.least("k", "other_k").alias("k"))
              .agg(F.count("*").alias("common")).where("common >= k").select("a", "b"))
     pairs = staged.save(pairs, "pairs")

@@ -66,6 +66,22 @@ def test_a_notice_does_not_part_a_text_from_its_copies(spark):
     assert got == {i: i % 2 if i < 82 else i for i in range(83)}
 
 
+def test_texts_around_one_passage_are_not_all_compared(spark, monkeypatch):
+    saved = {}
+
+    class Recorded(Staged):
+        def save(self, df, name):
+            saved[name] = super().save(df, name)
+            return saved[name]
+
+    monkeypatch.setattr(near_duplicates, "Staged", Recorded)
+    passage = " ".join(f"p{i}" for i in range(89))
+    rows = [(n, " ".join([passage, *(f"own{n}x{i}" for i in range(15))])) for n in range(60)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in got) and len(got) == 60
+    assert saved["pairs"].count() < 60
+
+
 def test_quality_rules_keep_clean_and_drop_junk(spark):
     clean = texts(40)
     junk = ["word### other$$$ more%%% " * 10, "LOUD!! WORDS!! HERE!! AGAIN!! " * 12, "same same same same " * 20]
